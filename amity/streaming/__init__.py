@@ -1,0 +1,6 @@
+"""Streaming entry points.
+
+Recommendation is a batch job over whole graph snapshots: every count depends on
+complete friend lists, and lists arrive as full re-uploads rather than as event
+streams, so no operator here runs under Structured Streaming.
+"""
