@@ -9,12 +9,12 @@ since the last written table.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()),
@@ -23,15 +23,19 @@ PROGRESS_SCHEMA = T.StructType([
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        try:
-            folder = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            folder = None
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name a folder every executor can reach.  In
+    local mode, where the one machine is the whole cluster, an unset folder is
+    replaced by a fresh temporary one.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the job needs a shared folder")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -41,13 +45,17 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/amity/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path objects for ``path`` (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable table (parquet) exists at ``path``."""
-    try:
-        _ = spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when ``path`` exists."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p))
 
 
 def done_parts(spark: SparkSession, work: str, stage: str) -> set[int]:
@@ -144,11 +152,8 @@ def export_lines(lines: DataFrame, out_dir: str, single_file: bool = False) -> s
 
 def latest_export(spark: SparkSession, out_dir: str) -> str | None:
     """The newest committed export folder under ``out_dir``, or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(conf)
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/version=*/_SUCCESS"))
+    fs, pattern = _filesystem(spark, f"{out_dir.rstrip('/')}/version=*/_SUCCESS")
+    found = fs.globStatus(pattern)
     if not found:
         return None
     versions = sorted(str(s.getPath().getParent().toString()) for s in found)
