@@ -9,7 +9,9 @@ from amity.config import ModelConfig
 from amity.jobs.graph import candidates, clean_lists, positives, run_mining
 from amity.operators import graph, profiles
 from amity.operators.vectors import COMPACT_FEATURES, WIDE_FEATURES, feature_array
+from amity.jobs.sql_parts import FEATURES, GRAPH, PROFILE_FEATURE_LIST, PROFILES, with_ctes
 from amity.plans import training
+from amity.schemas import PROFILE_ATTRIBUTES
 from amity.sources import store, tables
 
 MODEL = ModelConfig()
@@ -95,3 +97,67 @@ def training_examples_text(spark: SparkSession, data_dir: str) -> DataFrame:
                                  clean_profile_rows(spark, data_dir), shards)
     store.write_examples_text(rows.select("label", F.col("wide").alias("features")), f"{work}/text")
     return store.read_examples_text(spark, f"{work}/text", 1 + len(WIDE_FEATURES))
+
+
+# -- reference SQL (DuckDB) of what the profile and feature queries return ----
+
+CLEAN_PROFILES_SQL = with_ctes(PROFILES) + "SELECT * FROM clean_profiles"
+
+PROFILE_CONFLICTS_SQL = """
+WITH distinct_rows AS (SELECT DISTINCT * FROM profiles),
+per_user AS (
+  SELECT user_id, count(*)::BIGINT AS rows,
+""" + ",\n".join(
+    f"         count(DISTINCT coalesce({a}::VARCHAR, 'null')) AS n_{a}" for a in sorted(PROFILE_ATTRIBUTES)
+) + """
+  FROM distinct_rows GROUP BY user_id)
+SELECT user_id, rows, list_filter([""" + ", ".join(
+    f"CASE WHEN n_{a} > 1 THEN '{a}' END" for a in sorted(PROFILE_ATTRIBUTES)
+) + """], lambda x: x IS NOT NULL) AS differing
+FROM per_user WHERE rows > 1
+"""
+
+PAIR_PROFILE_FEATURES_SQL = with_ctes(GRAPH, PROFILES, FEATURES) + f"""
+SELECT person1, person2, {PROFILE_FEATURE_LIST} FROM pair_features
+"""
+
+WIDE_FEATURE_VECTORS_SQL = with_ctes(GRAPH, PROFILES, FEATURES) + f"""
+SELECT person1, person2, label,
+       list_concat(list_transform(slot_counts, lambda x: x::DOUBLE), [common_friends::DOUBLE, {PROFILE_FEATURE_LIST}]) AS features
+FROM pair_features
+"""
+
+COMPACT_FEATURE_VECTORS_SQL = with_ctes(GRAPH, PROFILES, FEATURES) + f"""
+SELECT person1, person2, label, [common_friends::DOUBLE, {PROFILE_FEATURE_LIST}] AS features
+FROM pair_features
+"""
+
+FEATURE_MEANS_BY_LABEL_SQL = with_ctes(GRAPH, PROFILES, FEATURES) + """
+, long AS (
+  UNPIVOT (SELECT label, common_friends::DOUBLE AS common_friends, """ + PROFILE_FEATURE_LIST + """ FROM pair_features)
+  ON common_friends, """ + PROFILE_FEATURE_LIST + """ INTO NAME feature VALUE v)
+SELECT label, feature, count(*)::BIGINT AS pairs, avg(v) AS mean FROM long GROUP BY label, feature
+"""
+
+MISSING_PROFILE_PAIRS_SQL = with_ctes(GRAPH, PROFILES, FEATURES) + """
+, counted AS (
+  SELECT (2 - profiled1::INTEGER - profiled2::INTEGER) AS missing, count(*) AS candidates,
+         count(*) FILTER (WHERE label = 1.0) AS positives
+  FROM pair_attrs GROUP BY 1)
+SELECT m.range::INTEGER AS missing, coalesce(c.candidates, 0)::BIGINT AS candidates,
+       coalesce(c.positives, 0)::BIGINT AS positives
+FROM range(3) m LEFT JOIN counted c ON c.missing = m.range
+"""
+
+BUILD_TRAINING_EXAMPLES_SQL = with_ctes(GRAPH, PROFILES, FEATURES) + f"""
+SELECT person1, person2, label,
+       list_concat(list_transform(slot_counts, lambda x: x::DOUBLE), [common_friends::DOUBLE, {PROFILE_FEATURE_LIST}]) AS wide,
+       [common_friends::DOUBLE, {PROFILE_FEATURE_LIST}] AS compact
+FROM pair_features WHERE person1 % 107 IN (6)
+"""
+
+TRAINING_EXAMPLES_TEXT_SQL = with_ctes(GRAPH, PROFILES, FEATURES) + f"""
+SELECT label,
+       list_concat(list_transform(slot_counts, lambda x: x::DOUBLE), [common_friends::DOUBLE, {PROFILE_FEATURE_LIST}]) AS features
+FROM pair_features WHERE person1 % 107 IN (6)
+"""

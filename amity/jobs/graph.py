@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from amity.config import MiningConfig
 from amity.operators import graph, quality
 from amity.plans import mining
+from amity.jobs.sql_parts import GRAPH, with_ctes
 from amity.sources import store, tables
 
 MINING = MiningConfig()
@@ -179,3 +180,131 @@ def friend_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_list_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = tables.friend_lists(spark, data_dir)
     return quality.friend_list_quality_report(lists, graph.clean_friend_lists(lists), MINING)
+
+
+# -- reference SQL (DuckDB) of what the graph queries return ------------------
+
+CLEAN_FRIEND_LISTS_SQL = with_ctes(GRAPH) + """
+SELECT l.user_id,
+       CASE WHEN count(c.friend_id) = 0 THEN []::STRUCT(friend_id BIGINT, mask BIGINT)[]
+            ELSE list(struct_pack(friend_id := c.friend_id, mask := c.mask) ORDER BY c.friend_id)
+                 FILTER (WHERE c.friend_id IS NOT NULL) END AS friends
+FROM lists l LEFT JOIN clean_edges c USING (user_id) GROUP BY l.user_id
+"""
+
+CORE_USERS_SQL = with_ctes(GRAPH) + "SELECT user_id FROM core"
+
+DEGREE_FILTERED_LISTS_SQL = with_ctes(GRAPH) + """
+SELECT d.user_id, d.degree,
+       list(struct_pack(friend_id := c.friend_id, mask := c.mask) ORDER BY c.friend_id) AS friends
+FROM degrees d JOIN clean_edges c USING (user_id)
+WHERE d.degree BETWEEN 8 AND 1000 GROUP BY d.user_id, d.degree
+"""
+
+FRIEND_EDGES_SQL = with_ctes(GRAPH) + "SELECT user_id, friend_id, mask FROM clean_edges"
+
+EDGE_MASK_SLOTS_SQL = with_ctes(GRAPH) + """
+SELECT user_id, friend_id, mask,
+       (CASE WHEN mask <= 0 THEN 0 ELSE least(floor(ln(mask)), 19) END)::INTEGER AS slot
+FROM clean_edges
+"""
+
+HUB_GROUPS_SQL = with_ctes(GRAPH) + """
+SELECT friend_id AS hub_id, mask, min(slot)::INTEGER AS slot, count(*)::BIGINT AS size,
+       list(struct_pack(user_id := user_id, slot := slot) ORDER BY user_id) AS members
+FROM kept_members GROUP BY friend_id, mask
+"""
+
+HUB_GROUPS_ANY_MASK_SQL = with_ctes(GRAPH) + """
+SELECT friend_id AS hub_id, count(*)::BIGINT AS size, list(user_id ORDER BY user_id) AS members
+FROM members GROUP BY friend_id HAVING count(*) BETWEEN 2 AND 2000
+"""
+
+OVERSIZED_HUB_GROUPS_SQL = with_ctes(GRAPH) + """
+SELECT friend_id AS hub_id, mask, size, (size * (size - 1) // 2)::BIGINT AS pairs_avoided
+FROM hub_sizes WHERE size > 2000
+"""
+
+HUB_MEMBER_PAIRS_SQL = with_ctes(GRAPH) + "SELECT hub_id, mask, person1, person2, slot FROM pair_rows"
+
+COMMON_FRIEND_COUNTS_SQL = with_ctes(GRAPH) + "SELECT * FROM pair_counts"
+
+CANDIDATE_PAIRS_SQL = with_ctes(GRAPH) + "SELECT * FROM candidates"
+
+CANDIDATE_PAIRS_ANY_MASK_SQL = with_ctes(GRAPH) + """
+, any_groups AS (SELECT friend_id FROM members GROUP BY 1 HAVING count(*) BETWEEN 2 AND 2000),
+any_members AS (SELECT DISTINCT user_id, friend_id FROM members WHERE friend_id IN (SELECT friend_id FROM any_groups))
+SELECT a.user_id AS person1, b.user_id AS person2, count(*)::BIGINT AS common_friends
+FROM any_members a JOIN any_members b ON a.friend_id = b.friend_id AND a.user_id < b.user_id
+GROUP BY 1, 2 HAVING count(*) > 8
+"""
+
+MINE_CANDIDATE_PAIRS_SQL = CANDIDATE_PAIRS_SQL
+
+PAIR_COUNTS_SHARD_SQL = with_ctes(GRAPH) + "SELECT * FROM candidates WHERE shard IN (6)"
+
+CANDIDATES_PER_SHARD_SQL = with_ctes(GRAPH) + """
+SELECT shard, count(*)::BIGINT AS candidates, count(*) FILTER (WHERE label = 1.0)::BIGINT AS positives,
+       avg(common_friends::DOUBLE) AS mean_common
+FROM labelled GROUP BY shard
+"""
+
+COMMON_FRIENDS_BY_SLOT_SQL = with_ctes(GRAPH) + """
+, slots AS (SELECT range::INTEGER AS slot FROM range(20))
+SELECT s.slot,
+       coalesce((SELECT sum(c.slot_counts[s.slot + 1]) FROM candidates c), 0)::BIGINT AS total,
+       (SELECT count(*) FROM candidates c WHERE c.slot_counts[s.slot + 1] > 0)::BIGINT AS pairs
+FROM slots s
+"""
+
+MINING_SUMMARY_SQL = with_ctes(GRAPH) + """
+SELECT 'core_users' AS stage, (SELECT count(*) FROM core)::BIGINT AS n
+UNION ALL SELECT 'dropped_by_degree', (SELECT count(*) FROM degrees WHERE degree NOT BETWEEN 8 AND 1000)
+UNION ALL SELECT 'hub_groups', (SELECT count(*) FROM hub_sizes WHERE size BETWEEN 2 AND 2000)
+UNION ALL SELECT 'oversized_groups', (SELECT count(*) FROM hub_sizes WHERE size > 2000)
+UNION ALL SELECT 'pair_rows', (SELECT count(*) FROM pair_rows)
+UNION ALL SELECT 'distinct_pairs', (SELECT count(*) FROM pair_counts)
+UNION ALL SELECT 'candidates', (SELECT count(*) FROM candidates)
+UNION ALL SELECT 'positives', (SELECT count(*) FROM positives)
+UNION ALL SELECT 'labelled_positive', (SELECT count(*) FROM labelled WHERE label = 1.0)
+"""
+
+POSITIVE_PAIRS_SQL = with_ctes(GRAPH) + "SELECT * FROM positives"
+
+POSITIVE_PAIRS_SYMMETRIC_SQL = with_ctes(GRAPH) + """
+SELECT DISTINCT least(user_id, friend_id) AS person1, greatest(user_id, friend_id) AS person2,
+       1.0::DOUBLE AS label
+FROM clean_edges WHERE user_id IN (SELECT user_id FROM core) AND friend_id IN (SELECT user_id FROM core)
+"""
+
+ONE_WAY_FRIENDSHIPS_SQL = with_ctes(GRAPH) + """
+SELECT e.user_id, e.friend_id, e.user_id < e.friend_id AS listed_by_smaller
+FROM clean_edges e
+WHERE e.friend_id IN (SELECT user_id FROM core)
+  AND NOT EXISTS (SELECT 1 FROM clean_edges r WHERE r.user_id = e.friend_id AND r.friend_id = e.user_id)
+"""
+
+LABELLED_CANDIDATES_SQL = with_ctes(GRAPH) + "SELECT * FROM labelled"
+
+DEGREE_DISTRIBUTION_SQL = with_ctes(GRAPH) + """
+SELECT degree, count(*)::BIGINT AS users, degree BETWEEN 8 AND 1000 AS in_mining
+FROM degrees GROUP BY degree
+"""
+
+FRIEND_POPULARITY_SQL = with_ctes(GRAPH) + """
+SELECT friend_id, count(*)::BIGINT AS listed_by, count(DISTINCT mask)::BIGINT AS masks,
+       friend_id IN (SELECT user_id FROM core) AS is_core,
+       count(*)::DOUBLE / (SELECT count(*) FROM core) AS share
+FROM clean_edges GROUP BY friend_id
+"""
+
+FRIEND_LIST_QUALITY_REPORT_SQL = with_ctes(GRAPH) + """
+SELECT 'repeated_row' AS defect, ((SELECT count(*) FROM friend_lists) - (SELECT count(*) FROM lists))::BIGINT AS n
+UNION ALL SELECT 'empty_list', (SELECT count(*) FROM lists WHERE len(friends) = 0)
+UNION ALL SELECT 'self_entry', (SELECT count(*) FROM raw_entries WHERE e.friend_id = user_id)
+UNION ALL SELECT 'repeated_friend',
+  (SELECT count(*) FROM raw_entries) - (SELECT count(*) FROM (SELECT DISTINCT user_id, e.friend_id FROM raw_entries))
+UNION ALL SELECT 'null_mask', (SELECT count(*) FROM raw_entries WHERE e.mask IS NULL)
+UNION ALL SELECT 'over_1000', (SELECT count(*) FROM degrees WHERE degree > 1000)
+UNION ALL SELECT 'under_8', (SELECT count(*) FROM degrees WHERE degree < 8)
+"""

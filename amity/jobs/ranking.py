@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from amity.config import TargetConfig
 from amity.jobs.graph import candidates, clean_lists, positives
 from amity.operators import graph, metrics, ranking
+from amity.jobs.sql_parts import CURVE, GRAPH, with_ctes
 from amity.plans import recommend
 from amity.sources import store
 
@@ -94,3 +95,61 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
            .join(recs, "user_id", "left"))
     return out.select("user_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                    for c in ("candidates", "open", "recommended")])
+
+
+# -- reference SQL (DuckDB) of what the ranking queries return ----------------
+
+_THRESHOLDED = with_ctes(GRAPH, CURVE) + """
+, cut AS (
+  SELECT d.* FROM directed d, best b WHERE d.user_id % 11 = 7 AND d.score >= b.threshold),
+top AS (
+  SELECT user_id, candidate_id, score, rank FROM (
+    SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, candidate_id))::INTEGER AS rank
+    FROM cut) WHERE rank <= 100)
+"""
+
+TARGET_CANDIDATE_PAIRS_SQL = with_ctes(GRAPH) + "SELECT * FROM target_pairs"
+
+NON_FRIEND_TARGET_PAIRS_SQL = with_ctes(GRAPH) + "SELECT * FROM open_pairs"
+
+DIRECTED_CANDIDATE_SCORES_SQL = with_ctes(GRAPH) + "SELECT * FROM directed"
+
+THRESHOLD_FILTERED_CANDIDATES_SQL = _THRESHOLDED + "SELECT * FROM cut"
+
+TOP_CANDIDATES_PER_USER_SQL = _THRESHOLDED + "SELECT * FROM top"
+
+RECOMMENDATION_LINES_SQL = _THRESHOLDED + """
+SELECT user_id, user_id::VARCHAR || chr(9) || string_agg(candidate_id::VARCHAR, chr(9) ORDER BY rank) AS line
+FROM top GROUP BY user_id ORDER BY user_id
+"""
+
+EXPORT_RECOMMENDATIONS_SQL = _THRESHOLDED + """
+SELECT user_id::VARCHAR || chr(9) || string_agg(candidate_id::VARCHAR, chr(9) ORDER BY rank) AS line
+FROM top GROUP BY user_id
+"""
+
+RECOMMEND_BY_COMMON_FRIENDS_SQL = with_ctes(GRAPH) + "SELECT * FROM cf_recs"
+
+RECOMMEND_BY_COMMON_FRIENDS_SYMMETRIC_SQL = with_ctes(GRAPH) + """
+, sym_open AS (
+  SELECT t.* FROM target_pairs t
+  WHERE NOT EXISTS (SELECT 1 FROM clean_edges e WHERE e.user_id = t.person1 AND e.friend_id = t.person2)
+    AND NOT EXISTS (SELECT 1 FROM clean_edges e WHERE e.user_id = t.person2 AND e.friend_id = t.person1)),
+sym_directed AS (
+  SELECT person1 AS user_id, person2 AS candidate_id, common_friends::DOUBLE AS score FROM sym_open WHERE person1 % 11 = 7
+  UNION ALL
+  SELECT person2, person1, common_friends::DOUBLE FROM sym_open WHERE person2 % 11 = 7)
+SELECT user_id, candidate_id, score, rank FROM (
+  SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY score DESC, candidate_id))::INTEGER AS rank
+  FROM sym_directed) WHERE rank <= 100
+"""
+
+RECOMMENDATION_COVERAGE_SQL = _THRESHOLDED + """
+, ends AS (SELECT person1 AS user_id FROM candidates UNION ALL SELECT person2 FROM candidates),
+open_ends AS (SELECT person1 AS user_id FROM open_pairs UNION ALL SELECT person2 FROM open_pairs)
+SELECT c.user_id,
+       (SELECT count(*) FROM ends e WHERE e.user_id = c.user_id)::BIGINT AS candidates,
+       (SELECT count(*) FROM open_ends e WHERE e.user_id = c.user_id)::BIGINT AS open,
+       (SELECT count(*) FROM top t WHERE t.user_id = c.user_id)::BIGINT AS recommended
+FROM core c WHERE c.user_id % 11 = 7
+"""
