@@ -43,8 +43,13 @@ def _range_index(score: Column, cuts: list[float]) -> Column:
 
 def cumulative_counts(scored: DataFrame, score: str = "score", label: str = "label",
                       buckets: int = 256) -> DataFrame:
-    """Per distinct score: ``pos``, ``neg``, ``tp``/``fp`` at ``score >= t`` and totals."""
-    per = _per_score(scored, score, label)
+    """Per distinct score: ``pos``, ``neg``, ``tp``/``fp`` at ``score >= t`` and totals.
+
+    The per-score table (one row per distinct score) is checkpointed into the
+    shared checkpoint folder, so the scored input is computed once for both the
+    cut points and the sums.
+    """
+    per = _per_score(scored, score, label).checkpoint(eager=True)
     cuts = _cut_points(per, buckets)
     per = per.withColumn("b", _range_index(F.col("score"), cuts))
     totals = per.groupBy("b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
@@ -77,7 +82,10 @@ def threshold_curve(scored: DataFrame, score: str = "score", label: str = "label
     F-scores are computed from integer counts in one division:
     ``F_b = (1+b^2)tp / ((1+b^2)tp + b^2 fn + fp)``, which is 0 when tp is 0.
     """
-    cum = cumulative_counts(scored, score, label, buckets)
+    return curve_from_cumulative(cumulative_counts(scored, score, label, buckets), beta)
+
+
+def curve_from_cumulative(cum: DataFrame, beta: float = 2.0) -> DataFrame:
     tp, fp, P = F.col("tp"), F.col("fp"), F.col("P")
     fn = P - tp
     b2 = float(beta) ** 2
@@ -107,6 +115,13 @@ def area_under_roc(scored: DataFrame, score: str = "score", label: str = "label"
     return _auc_from_cumulative(cumulative_counts(scored, score, label, buckets))
 
 
+def curve_and_auc(scored: DataFrame, score: str = "score", label: str = "label",
+                  beta: float = 2.0, buckets: int = 256) -> tuple[DataFrame, DataFrame]:
+    """Threshold curve and exact ROC area from one pass over the scored rows."""
+    cum = cumulative_counts(scored, score, label, buckets)
+    return curve_from_cumulative(cum, beta), _auc_from_cumulative(cum)
+
+
 def area_under_roc_binned(scored: DataFrame, score: str = "score", label: str = "label",
                           bins: int = 1000) -> DataFrame:
     """ROC area from at most ``bins`` equal-frequency score ranges.

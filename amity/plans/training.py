@@ -125,8 +125,8 @@ def train_link_model(spark: SparkSession, examples: DataFrame, out: TrainingOutp
     """
     split = models.split_examples(examples, cfg)
     scored = store.store_table(scorer_validation(split, out, cfg), f"{out.work}/validation_scores")
-    curve = metrics.threshold_curve(scored, beta=cfg.beta)
-    report = metrics.metrics_report(curve, metrics.area_under_roc(scored))
+    curve, auc = metrics.curve_and_auc(scored, beta=cfg.beta)
+    report = metrics.metrics_report(curve, auc)
     stored = store.store_table(report.coalesce(1), out.report)
     store.store_table(
         stored.where(F.col("metric") == "f2").select("threshold").coalesce(1), out.threshold
