@@ -19,6 +19,7 @@ class MiningConfig:
     shards: int = 107            # candidate table is split by person1 mod shards
     shards_per_pass: int = 107   # shards aggregated per shuffle pass; lower it to bound shuffle disk
     pair_rows_per_partition: int = 2_000_000  # target pair rows per task when expanding groups
+    max_expansion_partitions: int = 100_000   # upper bound on expansion tasks; rows per task grow beyond it
 
 
 @dataclass(frozen=True)

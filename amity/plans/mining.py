@@ -80,7 +80,8 @@ def expansion_partitions(spark: SparkSession, groups: DataFrame, cfg: MiningConf
     """Tasks for the pair expansion, sized from the number of pair rows it will emit."""
     n_pairs = groups.agg(graph.pair_row_count(groups).alias("n")).first()["n"] or 0
     base = spark.sparkContext.defaultParallelism
-    return max(base, math.ceil(n_pairs / cfg.pair_rows_per_partition))
+    wanted = math.ceil(n_pairs / cfg.pair_rows_per_partition)
+    return max(base, min(wanted, cfg.max_expansion_partitions))
 
 
 def store_pair_counts(spark: SparkSession, groups: DataFrame, out: MiningOutput,

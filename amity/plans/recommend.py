@@ -20,9 +20,13 @@ _TARGETS = TargetConfig()
 
 def open_target_pairs(cands: DataFrame, clean: DataFrame,
                       cfg: TargetConfig = _TARGETS) -> DataFrame:
-    """Target candidates that are not yet friendships (direction rule of positives)."""
-    return graph.exclude_existing(ranking.filter_target_pairs(cands, cfg),
-                                  graph.positive_pairs(clean))
+    """Target candidates that are not yet friendships (direction rule of positives).
+
+    Only friendships touching a target user can remove a target pair, so the
+    known friendships are cut to those before the anti join's shuffle.
+    """
+    known = ranking.filter_target_pairs(graph.positive_pairs(clean), cfg)
+    return graph.exclude_existing(ranking.filter_target_pairs(cands, cfg), known)
 
 
 def recommend_by_common_friends(cands: DataFrame, clean: DataFrame,
