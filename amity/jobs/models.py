@@ -82,6 +82,31 @@ def _one_row(name: str, auc: DataFrame, sizes: DataFrame) -> DataFrame:
     return a.join(F.broadcast(s), "_k").select(F.lit(name).alias("model"), "auc", "pairs", "positives")
 
 
+def validation_score_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """The configured scorer's validation scores per label in equal-width bins over [0, 1].
+
+    Each row also carries the best-F2 threshold of the same scores and whether
+    the bin lies wholly ``above``, wholly ``below`` or ``across`` it, which
+    shows how many friend and non-friend pairs the cut separates.  The scores
+    are written once, so the model scores the validation side a single time.
+    """
+    out = _workspace(spark, "validation_score_histogram")
+    scored = training.scorer_validation(_split(spark, data_dir), out, MODEL)
+    scored = store.store_table(scored.select("person1", "person2", "label", "score"),
+                               f"{out.work}/validation_scores")
+    best = metrics.best_threshold(metrics.threshold_curve(scored)).select("threshold")
+    hist = metrics.score_histogram(scored, bins).withColumn("_k", F.lit(1))
+    # The best threshold is a single row; it is joined on a constant key.
+    joined = hist.join(F.broadcast(best.withColumn("_k", F.lit(1))), "_k", "left")
+    t = F.col("threshold")
+    side = (F.when(t.isNull() | F.col("bin").isNull(), F.lit(None))
+            .when(F.col("lower") >= t, F.lit("above"))
+            .when(F.col("upper") <= t, F.lit("below"))
+            .otherwise(F.lit("across")))
+    return joined.select("label", "bin", "lower", "upper", "pairs", "share",
+                         t.alias("f2_threshold"), side.alias("side"))
+
+
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _split(spark, data_dir)
     model = training.fit_and_save("random_forest", split.where(F.col("split") == "train"),

@@ -147,6 +147,44 @@ def area_under_roc_binned(scored: DataFrame, score: str = "score", label: str =
     return _auc_from_cumulative(cum)
 
 
+def score_histogram(scored: DataFrame, bins: int = 20, lo: float = 0.0, hi: float = 1.0,
+                    score: str = "score", label: str = "label") -> DataFrame:
+    """Pairs per label (1.0 friend, 0.0 not) and equal-width score bin over ``[lo, hi]``.
+
+    Every row is counted: scores below ``lo`` fall in the first bin and scores
+    at or above ``hi`` in the last, since boosted-tree scores can leave [0, 1].
+    A null score or label forms its own row with a null bin.  Every (label, bin)
+    cell appears, an empty one with 0 pairs.  ``share`` is the bin's fraction of
+    its label's pairs.  The counts are a map-side combined aggregate, so only the
+    result rows (at most two per bin plus the null ones) meet in the share window.
+    """
+    s = F.col(score).cast("double")
+    raw = F.floor((s - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo))
+    b = F.when(s.isNotNull(), F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).cast("int")
+    lab = F.when(F.col(label).isNotNull(), (F.col(label) == 1.0).cast("double"))
+    counts = scored.groupBy(lab.alias("label"), b.alias("bin")).agg(F.count(F.lit(1)).alias("pairs"))
+    grid = scored.sparkSession.range(bins).select(
+        F.col("id").cast("int").alias("bin"),
+        F.inline(F.array(F.struct(F.lit(0.0).alias("label")), F.struct(F.lit(1.0).alias("label")))),
+    )
+    cells = grid.join(counts, ["label", "bin"], "full")
+    pairs = F.coalesce(F.col("pairs"), F.lit(0)).cast("bigint")
+    per_label = Window.partitionBy("label")
+
+    def edge(i: Column) -> Column:
+        return (F.lit(lo * bins) + i * F.lit(hi - lo)) / F.lit(float(bins))
+
+    return cells.select(
+        "label", "bin",
+        edge(F.col("bin")).alias("lower"),
+        edge(F.col("bin") + 1).alias("upper"),
+        pairs.alias("pairs"),
+    ).withColumn(
+        "share", F.when(F.sum("pairs").over(per_label) > 0,
+                        F.col("pairs") / F.sum("pairs").over(per_label)).otherwise(F.lit(0.0))
+    )
+
+
 def best_threshold(curve: DataFrame) -> DataFrame:
     """The threshold with the largest F-beta; the larger threshold wins ties."""
     return curve.orderBy(F.desc("f_beta"), F.desc("threshold")).limit(1).select(

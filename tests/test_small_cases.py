@@ -164,6 +164,22 @@ def test_best_threshold_and_report(spark):
     assert report["auc"][0] is None and report["auc"][1] == pytest.approx(0.71875)
 
 
+def test_score_histogram_counts_every_row(spark):
+    # Odd rows: scores on bin edges, below 0, above 1 and missing.
+    rows = [(1.0, 1.0), (0.75, 1.0), (0.5, 1.0), (None, 1.0), (0.25, 0.0), (0.0, 0.0),
+            (-0.3, 0.0), (1.7, 0.0), (0.1, 0.0)]
+    scored = spark.createDataFrame(rows, "score double, label double")
+    hist = {(r.label, r.bin): r for r in metrics.score_histogram(scored, bins=4).collect()}
+    assert len(hist) == 9
+    pairs = {k: r.pairs for k, r in hist.items()}
+    assert pairs == {(0.0, 0): 3, (0.0, 1): 1, (0.0, 2): 0, (0.0, 3): 1,
+                     (1.0, 0): 0, (1.0, 1): 0, (1.0, 2): 1, (1.0, 3): 2, (1.0, None): 1}
+    assert sum(pairs.values()) == len(rows)
+    assert (hist[(0.0, 1)].lower, hist[(0.0, 1)].upper) == (0.25, 0.5)
+    assert hist[(1.0, 3)].share == pytest.approx(0.5)
+    assert hist[(0.0, 2)].share == 0.0
+
+
 def test_auc_is_null_with_one_label(spark):
     scored = spark.createDataFrame([(0.5, 1.0), (0.7, 1.0)], "score double, label double")
     assert metrics.area_under_roc(scored).first().auc is None
