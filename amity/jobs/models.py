@@ -121,27 +121,37 @@ def train_link_model(spark: SparkSession, data_dir: str, cfg: ModelConfig = MODE
     return training.train_link_model(spark, examples, _workspace(spark, "train_link_model"), cfg)
 
 
-def _serve(spark: SparkSession, data_dir: str, tune_scorer: str, serve_scorer: str) -> DataFrame:
-    """Mine, train, tune on ``tune_scorer``, score all open target pairs with ``serve_scorer``."""
+def _scored_targets(spark: SparkSession, data_dir: str, tune_scorer: str, serve_scorer: str,
+                    name: str) -> tuple[DataFrame, float | None, training.TrainingOutput]:
+    """Mine, train, tune on ``tune_scorer``, score all open target pairs with ``serve_scorer``.
+
+    Returns the stored scores, the tuned threshold and the job's workspace.
+    """
     mined = run_mining(spark, data_dir)
-    out = _workspace(spark, "recommend_friends")
+    out = _workspace(spark, name)
     examples = training.build_training_examples(
         spark, mined.pair_counts, mined.clean, tables.profiles(spark, data_dir), out, MODEL)
     training.train_link_model(spark, examples, out, replace(MODEL, scorer=tune_scorer))
     threshold = training.stored_threshold(spark, out)
     names = ["random_forest", "logistic"] if serve_scorer == "blend" else [serve_scorer]
     if serve_scorer != tune_scorer and tune_scorer != "blend":
-        for name in names:
-            training.fit_and_save(name, models.split_examples(examples, MODEL)
+        for scorer in names:
+            training.fit_and_save(scorer, models.split_examples(examples, MODEL)
                                   .where(F.col("split") == "train"), out, MODEL)
-    fitted = {name: training.load_model(name, out) for name in names}
+    fitted = {scorer: training.load_model(scorer, out) for scorer in names}
     cands = store.read_pair_counts(spark, mined.pair_counts)
     clean = spark.read.parquet(mined.clean)
     open_pairs = recommend.open_target_pairs(cands, clean, TARGETS)
     clean_prof = profiles.clean_profiles(tables.profiles(spark, data_dir))
     scored = recommend.score_open_pairs(recommend.target_examples(open_pairs, clean_prof),
                                         serve_scorer, fitted)
-    scored = store.store_table(scored, f"{out.work}/target_scores")
+    return store.store_table(scored, f"{out.work}/target_scores"), threshold, out
+
+
+def _serve(spark: SparkSession, data_dir: str, tune_scorer: str, serve_scorer: str) -> DataFrame:
+    """Score all open target pairs, cut at the tuned threshold, rank and export."""
+    scored, threshold, out = _scored_targets(spark, data_dir, tune_scorer, serve_scorer,
+                                             "recommend_friends")
     recs = store.store_table(recommend.rank_scored(scored, threshold, TARGETS),
                              f"{out.work}/recommendations")
     recommend.export_recommendations(spark, recs, f"{out.work}/lines")
@@ -176,3 +186,19 @@ def recommend_friends_reference_mix(spark: SparkSession, data_dir: str) -> DataF
 def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = recommend_friends(spark, data_dir)
     return metrics.ndcg_at_k(recs, tables.held_out_links(spark, data_dir), TARGETS.k)
+
+
+def ndcg_by_threshold(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
+    """NDCG@100 of the model's lists for a sweep of score cuts and the tuned best-F2 cut.
+
+    The sweep is 0, 1/steps, ..., (steps-1)/steps plus the tuned threshold
+    (``tuned`` is true on its row).  The open target pairs are scored and ranked
+    once without a cut; each threshold only trims the lists' tails.
+    """
+    scored, threshold, _ = _scored_targets(spark, data_dir, MODEL.scorer, MODEL.scorer,
+                                           "ndcg_by_threshold")
+    sweep = [i / steps for i in range(steps)] + ([threshold] if threshold is not None else [])
+    uncut = recommend.rank_scored(scored, float("-inf"), TARGETS)
+    result = metrics.ndcg_by_threshold(uncut, tables.held_out_links(spark, data_dir), sweep, TARGETS.k)
+    tuned = F.lit(False) if threshold is None else F.col("threshold") == F.lit(float(threshold))
+    return result.withColumn("tuned", tuned)

@@ -239,6 +239,48 @@ def ndcg_at_k(recs: DataFrame, truth: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def ndcg_by_threshold(recs: DataFrame, truth: DataFrame, thresholds: list[float],
+                      k: int = 100) -> DataFrame:
+    """Mean NDCG at ``k`` for each score threshold, from one uncut top-``k`` table.
+
+    ``recs`` is ranked by descending score before any cut, so cutting at ``t``
+    keeps a prefix of each user's list and leaves the ranks unchanged.  Every
+    threshold is therefore one conditional sum in a single aggregate pass;
+    nothing is ranked or shuffled again per threshold.  Users are the distinct
+    truth users, and a user whose list is empty at ``t`` scores 0.
+    """
+    ts = sorted(set(float(t) for t in thresholds))
+    links = truth.select("user_id", F.col("friend_id").alias("candidate_id")).distinct()
+    truth_n = links.groupBy("user_id").agg(F.count(F.lit(1)).alias("truth"))
+    top = recs.where(F.col("rank") <= k).select("user_id", "candidate_id", "score", "rank")
+    hits = top.join(links, ["user_id", "candidate_id"], "inner").join(truth_n, "user_id")
+    gain = discount(F.col("rank")) / ideal_dcg(F.col("truth"), k)
+    s = F.col("score")
+    listed = top.agg(*[F.count_if(s >= F.lit(t)).alias(f"l{i}") for i, t in enumerate(ts)])
+    found = hits.agg(
+        *[F.count_if(s >= F.lit(t)).alias(f"h{i}") for i, t in enumerate(ts)],
+        *[F.sum(F.when(s >= F.lit(t), gain)).alias(f"g{i}") for i, t in enumerate(ts)],
+    )
+    users = truth_n.agg(F.count(F.lit(1)).alias("users"))
+    # Three one-row aggregates, joined on a constant key.
+    one = users.withColumn("_k", F.lit(1))
+    for part in (listed, found):
+        one = one.join(F.broadcast(part.withColumn("_k", F.lit(1))), "_k")
+    rows = one.select("users", F.inline(F.array(*[
+        F.struct(F.lit(t).alias("threshold"), F.col(f"l{i}").alias("recommended"),
+                 F.col(f"h{i}").alias("hits"), F.col(f"g{i}").alias("gain"))
+        for i, t in enumerate(ts)
+    ])))
+    return rows.select(
+        "threshold",
+        F.when(F.col("users") > 0, F.coalesce("gain", F.lit(0.0)) / F.col("users"))
+        .otherwise(F.lit(0.0)).alias("ndcg"),
+        F.col("recommended").cast("bigint").alias("recommended"),
+        F.col("hits").cast("bigint").alias("hits"),
+        F.col("users").cast("bigint").alias("users"),
+    )
+
+
 def precision_recall_at_k(recs: DataFrame, truth: DataFrame, k: int = 100) -> DataFrame:
     """Mean precision and recall at ``k``, hit rate and number of truth users."""
     per = per_user_hits(recs, truth, k)

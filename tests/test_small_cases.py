@@ -302,3 +302,21 @@ def test_mining_restart_gives_same_rows(spark, small_dir, scratch):
     assert resumed.count() == expect.count()
     assert resumed.select("person1", "person2").distinct().count() == resumed.count()
     assert resumed.exceptAll(expect).count() == 0
+
+
+def test_ndcg_by_threshold_matches_cut_lists(spark):
+    # Made-up uncut lists: user 7 has three candidates, user 29 two; user 18 has none.
+    recs = spark.createDataFrame(
+        [(7, 20, 0.9, 1), (7, 29, 0.6, 2), (7, 31, 0.2, 3), (29, 7, 0.8, 1), (29, 20, 0.4, 2)],
+        "user_id long, candidate_id long, score double, rank int")
+    truth = spark.createDataFrame([(7, 29), (7, 31), (18, 20), (29, 20)], "user_id long, friend_id long")
+    sweep = [0.0, 0.5, 0.7, 0.95]
+    rows = {r.threshold: r for r in metrics.ndcg_by_threshold(recs, truth, sweep, 100).collect()}
+    assert sorted(rows) == sweep
+    for t in sweep:
+        cut = recs.where(F.col("score") >= t)
+        expected = metrics.ndcg_at_k(cut, truth, 100).first()
+        assert rows[t].ndcg == pytest.approx(expected.ndcg)
+        assert rows[t].users == expected.users == 3
+        assert rows[t].recommended == cut.count()
+    assert rows[0.5].hits == 1 and rows[0.0].hits == 3 and rows[0.95].hits == 0
