@@ -9,6 +9,7 @@ the best-F2 threshold is stored next to the saved model.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +69,20 @@ def build_training_examples(spark: SparkSession, pair_counts: str, clean_lists:
     return store.store_table(rows, out.examples)
 
 
+def stable_layout(train: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Training rows laid out by the data alone: hashed on the pair key, sorted within partitions.
+
+    Tree bootstraps and split sampling draw per partition, so a fit is only
+    reproducible when every job hands the estimator the same partitions.  The
+    partition count follows from the row count, not from the session's
+    shuffle settings, and an explicit count is never coalesced by AQE.
+    """
+    parts = max(1, math.ceil(train.count() / cfg.fit_rows_per_partition))
+    return train.repartition(parts, "person1", "person2").sortWithinPartitions("person1", "person2")
+
+
 def fit(name: str, train: DataFrame, cfg: ModelConfig):
+    train = stable_layout(train, cfg)
     if name == "random_forest":
         return models.train_random_forest(train, cfg)
     if name == "boosted_trees":
