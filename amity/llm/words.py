@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_BREAKS = b" \t\n\x0b\x0c\r"
 BLOCK_BYTES = 1 << 20
@@ -20,7 +21,8 @@ BLOCK_BYTES = 1 << 20
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(WORD_BREAKS)] = False
 _BYTE_CODES = np.random.default_rng(20).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE_CODES[65:91] = _BYTE_CODES[97:123]
+_FOLDED_CODES = _BYTE_CODES.copy()
+_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
 _BASE = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -43,18 +45,42 @@ def powers(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about BLOCK_BYTES of text; a longer text stands alone, whole."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
+def text_slices(batch: pa.RecordBatch, column: str = "text", block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``block_bytes`` of text; a longer text stands alone, whole."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     ends = np.cumsum(np.asarray(sizes, np.int64))
     at = 0
     while at < len(ends):
         done = ends[at - 1] if at else 0
-        upto = max(at + 1, int(np.searchsorted(ends, done + BLOCK_BYTES, "right")))
+        upto = max(at + 1, int(np.searchsorted(ends, done + block_bytes, "right")))
         yield batch.slice(at, upto - at)
         at = upto
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of some bytes; ``fold`` takes A-Z as a-z."""
+
+    def __init__(self, data: np.ndarray, fold: bool = False):
+        codes = _FOLDED_CODES if fold else _BYTE_CODES
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(codes[data] * powers(_BASE, len(data)), out=self.sums[1:])
+        self.shift = powers(_INVERSE, len(data) + 1)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.sums[end] - self.sums[start]) * self.shift[start])
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts and where each begins; null texts are empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    body = texts.buffers()[2]
+    data = np.frombuffer(body, np.uint8)[at[0]: at[-1]] if at[-1] > at[0] else np.zeros(0, np.uint8)
+    return data, at - at[0]
+
+
 @dataclass
 class Words:
     """Words of several texts; those of text i are ``first[i]:first[i + 1]``."""
@@ -71,20 +97,12 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every lower-cased word."""
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[self.data] * powers(_BASE, len(self.data)), out=sums[1:])
-        return mix((sums[self.end] - sums[self.start]) * powers(_INVERSE, len(self.data) + 1)[self.start])
+        return SpanHashes(self.data, fold=True)(self.start, self.end)
 
 
 def split_words(texts: pa.Array) -> Words:
     """Find the words of every text; null texts have none."""
-    texts = pa.compute.fill_null(texts.cast(pa.large_binary()), b"")
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
-    body = texts.buffers()[2]
-    data = np.frombuffer(body, np.uint8)[at[0]: at[-1]] if body is not None and at[-1] > at[0] else np.zeros(0, np.uint8)
-    at = at - at[0]
+    data, at = text_bytes(texts)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _IS_WORD[data]
     cut = np.zeros(len(data) + 1, bool)
