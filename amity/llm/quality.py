@@ -92,5 +92,10 @@ def keeps(rules=RULES) -> Column:
 
 
 def filter_documents(docs: DataFrame, rules=RULES) -> DataFrame:
-    """Documents within every bound, with their own columns."""
-    return measured(docs).where(keeps(rules)).select("row.*")
+    """Documents within every bound, with their own columns.
+
+    A filter on plain expressions would move below the projections and take
+    their shared arrays apart again.  The number of the task can't move.
+    """
+    judged = measured(docs).select("row", keeps(rules).alias("kept"), F.spark_partition_id().alias("task"))
+    return judged.where(F.col("kept") & (F.col("task") >= 0)).select("row.*")
