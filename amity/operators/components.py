@@ -14,39 +14,34 @@ def connected_components(edges: DataFrame, first: str = "a", second: str = "b")
     Returns ``id, component`` with the smallest id of the component.  Self
     loops, repeated edges and either direction are fine; null ends are ignored.
 
-    Each round lets every vertex point at its smallest neighbour in a shuffled
-    order of ids, merges it into that neighbour, and keeps the edges that are
-    left between merged vertices.  The shuffled order shrinks long chains by a
-    constant factor a round, so the number of rounds grows with the logarithm
-    of the graph.  ``xxhash64`` of one long is a bijection, so no two ids mix.
-    Every round is stored, which keeps plans short and survives lost executors.
+    Each round merges every vertex into its smallest neighbour in a shuffled
+    order of ids and keeps the edges that are left between merged vertices.  The
+    shuffled order shrinks long chains by a constant factor a round, so the
+    number of rounds grows with the logarithm of the graph.  ``xxhash64`` of one
+    long is a bijection, so no two ids mix.  Every round is stored, which keeps
+    plans short and survives lost executors.
     """
     spark = edges.sparkSession
     work = store.new_workspace(spark, "components")
-    pairs = edges.select(F.col(first).cast("long").alias("a"), F.col(second).cast("long").alias("b")) \
-        .where("a is not null and b is not null")
-    pairs = store.store_table(pairs.distinct(), f"{work}/edges")
+    pairs = store.store_table(
+        edges.select(F.col(first).cast("long").alias("a"), F.col(second).cast("long").alias("b"))
+        .where("a is not null and b is not null"), f"{work}/edges")
     left = pairs.where("a <> b").select(F.xxhash64("a").alias("u"), F.xxhash64("b").alias("v"))
     merges = []
     while not left.isEmpty():
         step = len(merges)
-        both = left.union(left.select("v", "u"))
-        merge = both.groupBy("u").agg(F.min("v").alias("to")).where("to < u") \
+        merge = left.union(left.select("v", "u")).groupBy("u").agg(F.min("v").alias("to")).where("to < u") \
             .select(F.col("u").alias("from"), "to")
         merge = store.store_table(merge, f"{work}/merge-{step}")
         merges.append(merge)
-        for end in ("u", "v"):
-            other = "v" if end == "u" else "u"
-            left = left.join(merge, left[end] == merge["from"], "left") \
-                .select(F.coalesce("to", end).alias(end), other)
-        left = left.where("u <> v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-        left = store.store_table(left.distinct(), f"{work}/left-{step}")
+        for end, other in (("u", "v"), ("v", "u")):
+            left = left.join(merge, left[end] == merge["from"], "left").select(F.coalesce("to", end).alias(end), other)
+        left = store.store_table(left.where("u <> v").select("u", "v"), f"{work}/left-{step}")
     nodes = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct() \
         .withColumn("root", F.xxhash64("id"))
     for merge in merges:
         nodes = nodes.join(merge, nodes["root"] == merge["from"], "left") \
             .select("id", F.coalesce("to", "root").alias("root"))
     nodes = store.store_table(nodes, f"{work}/roots")
-    names = nodes.groupBy("root").agg(F.min("id").alias("component"))
-    names = store.store_table(names, f"{work}/names")
-    return nodes.join(names, "root").select("id", "component")
+    names = nodes.groupBy(F.col("root").alias("of")).agg(F.min("id").alias("component"))
+    return nodes.join(names, F.col("root") == F.col("of")).select("id", "component")
