@@ -24,6 +24,7 @@ from amity.operators.components import connected_components
 from amity.sources import store
 
 MIN_WORDS = 5           # shorter lines are common by chance and stay
+VOTING_LENGTH = 5       # shorter words are much the same in all lines; they vote only where a line has no longer ones
 SIMILARITY = 0.9        # 1 - edit distance / length of the longer line
 BLOCKS = 5
 NEAR_BITS = 10          # codes further apart aren't compared letter by letter
@@ -48,12 +49,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     """``doc, line, id`` (hash of the normalised line) and ``code`` (its SimHash) for lines of MIN_WORDS or more."""
     lines = keyed(docs).select("doc", F.posexplode("lines").alias("line", "text")) \
         .select("doc", "line", normalised("text").alias("text"))
-    words = lines.select("doc", "line", F.xxhash64("text").alias("id"), F.split("text", " ").alias("words")) \
-        .where(F.size("words") >= MIN_WORDS)
-    votes = words.select("doc", "line", "id", F.explode("words").alias("word")).withColumn("bits", F.xxhash64("word")) \
-        .groupBy("doc", "line", "id").agg(
-            F.count("*").alias("n"),
-            *[F.sum(F.shiftrightunsigned("bits", s).bitwiseAND(_LANES)).alias(f"v{s}") for s in range(_LANE)])
+    words = lines.select("doc", "line", F.xxhash64("text").alias("id"), F.split("text", " ").alias("words"))
+    long = F.filter("words", lambda w: F.length(w) >= VOTING_LENGTH)
+    voters = words.select("doc", "line", "id", long.alias("long"), F.when(F.size("words") >= MIN_WORDS, F.col("words")).alias("words"))
+    votes = voters.select("doc", "line", "id", F.explode_outer(
+        F.when(F.col("words").isNotNull(), F.when(F.size("long") > 0, F.col("long")).otherwise(F.col("words")))).alias("word")) \
+        .withColumn("bits", F.xxhash64("word")).groupBy("doc", "line", "id").agg(
+            F.count("word").alias("n"),
+            *[F.sum(F.shiftrightunsigned("bits", s).bitwiseAND(_LANES)).alias(f"v{s}") for s in range(_LANE)]).where("n > 0")
     code = F.lit(0).cast("long")
     for bit in range(64):
         count = F.shiftrightunsigned(f"v{bit % _LANE}", bit // _LANE * _LANE).bitwiseAND((1 << _LANE) - 1)

@@ -153,6 +153,22 @@ def links_within(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], per
     return links
 
 
+def first_of_group(links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """For links that connect whole groups, the smallest id of each group beside each of its ids."""
+    first: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while first.setdefault(x, x) != x:
+            first[x] = first[first[x]]
+            x = first[x]
+        return x
+
+    for a, b in links:
+        a, b = root(a), root(b)
+        first[max(a, b)] = min(a, b)
+    return [(root(x), x) for x in list(first)]
+
+
 def _sketches(batches):
     for batch in batches:
         for part in text_slices(batch):
@@ -207,15 +223,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = docs.join(members, "doc_id").mapInArrow(_sets, "doc_id long, hood long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = sets.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("hood", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "doc_id", "shingles")
+        .select("hood", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "blocks", "doc_id", "shingles")
 
     def find(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
         found = links_within(table.column("doc_id").to_numpy(), table.column("block").to_numpy(), sets, percent)
-        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
-
-    links = store.store_table(dealt.groupBy("hood", "low", "high").applyInArrow(find, "a long, b long"), f"{work}/links")
-    groups = connected_components(links).select(F.col("id").alias("class_id"), F.col("component").alias("group_id"))
+        whole = table.num_rows > 0 and table.column("blocks")[0].as_py() == 1
+        if whole:
+            found = first_of_group(found)
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64()),
+                         "whole": pa.array([whole] * len(found), pa.bool_())})
+
+    found = store.store_table(dealt.groupBy("hood", "low", "high").applyInArrow(find, "a long, b long, whole boolean"), f"{work}/links")
+    # A neighbourhood of one block has its groups already; links between blocks are put together first.
+    groups = found.where("whole").select("b", "a").union(connected_components(found.where("not whole"))).toDF("class_id", "group_id")
     named = store.store_table(
         classes.join(groups, "class_id", "left").select(*same_set, F.coalesce("group_id", "class_id").alias("group_id")), f"{work}/groups")
     group_of = F.coalesce("group_id", "doc_id")
