@@ -119,8 +119,9 @@ class Lattice:
             keys = spans(begin + end - sizes[:, None], np.broadcast_to(begin + end, (len(sizes), len(texts))))
             at = np.minimum(np.searchsorted(self.hashes, keys), len(self.hashes) - 1)
             steps = np.where(self.hashes[at] == keys, self.logs[at] + total[end - sizes], -np.inf)
-            best = steps.max(0)
-            total[end] = best + np.log10(np.sum(10.0 ** (steps - best), 0))
+            best = np.maximum(steps.max(0), -1e300)     # finite also where no piece fits
+            with np.errstate(divide="ignore"):
+                total[end] = best + np.log10(np.sum(10.0 ** (steps - best), 0))
         return total[lengths, np.arange(len(texts))]
 
 

@@ -90,8 +90,9 @@ def pack_pieces(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     tasks = pieces.count() // PIECES_PER_TASK + 1
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        held = list(batches)
+        if held:
+            table = pa.Table.from_batches(held)
             sequence, offset = place(table.column("length").to_numpy(), length)
             sequence += TaskContext.get().partitionId() << 40
             yield from table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)) \
