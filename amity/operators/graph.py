@@ -21,6 +21,7 @@ from amity.config import MiningConfig
 from amity.functions import mask_slot, shard_of
 
 _DEFAULT = MiningConfig()
+_SALTS = 64
 
 
 def _sorted_entries(user: Column, friends: Column) -> Column:
@@ -118,24 +119,28 @@ def oversized_hub_groups(edges: DataFrame, cfg: MiningConfig = _DEFAULT) -> Data
 def hub_groups(edges: DataFrame, cfg: MiningConfig = _DEFAULT) -> DataFrame:
     """For each kept hub key, its members sorted by user id.
 
-    Keys are counted first; only edges of keys with ``min_group..max_group``
-    members reach the collecting aggregate, so no collected group exceeds
-    ``max_group`` members.  With ``match_mask`` every member of a group shares
+    Keys are counted first, and the edges of oversized ones are dropped before
+    they are shuffled by key, so no collected group exceeds ``max_group``
+    members.  There are few oversized keys, each repeated for every salt: where
+    they are too many to broadcast, a celebrity's edges spread over ``_SALTS`` tasks.  With ``match_mask`` every member of a group shares
     the group's slot; otherwise ``mask`` is absent and members are plain ids.
     """
     key = _hub_key(cfg)
-    kept = hub_sizes(edges, cfg).where(F.col("size").between(cfg.min_group, cfg.max_group))
-    kept_edges = edges.join(kept.select(*key), key, "left_semi")
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
+    oversized = hub_sizes(edges, cfg).where(F.col("size") > cfg.max_group).select(*key, salts)
+    kept_edges = edges.withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(_SALTS)).cast("int")) \
+        .join(oversized, [*key, "salt"], "left_anti").drop("salt")
+    fits = F.col("size") >= cfg.min_group
     if cfg.match_mask:
         return kept_edges.groupBy(*key).agg(
             F.min("slot").alias("slot"),
             F.count(F.lit(1)).alias("size"),
             F.sort_array(F.collect_list(F.struct("user_id", "slot"))).alias("members"),
-        )
+        ).where(fits)
     return kept_edges.groupBy(*key).agg(
         F.count(F.lit(1)).alias("size"),
         F.sort_array(F.collect_list("user_id")).alias("members"),
-    )
+    ).where(fits)
 
 
 def pair_row_count(groups: DataFrame) -> Column:

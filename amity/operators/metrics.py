@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.functions import discount, ideal_dcg
+from amity.sources import store
 
 
 def _per_score(scored: DataFrame, score: str, label: str) -> DataFrame:
@@ -49,6 +50,7 @@ def cumulative_counts(scored: DataFrame, score: str = "score", label: str = "lab
     shared checkpoint folder, so the scored input is computed once for both the
     cut points and the sums.
     """
+    store.shared_folder(scored.sparkSession)    # in local mode an unset folder gets a temporary one
     per = _per_score(scored, score, label).checkpoint(eager=True)
     cuts = _cut_points(per, buckets)
     per = per.withColumn("b", _range_index(F.col("score"), cuts))

@@ -80,7 +80,10 @@ def rank_scored(scored: DataFrame, threshold: float | None, cfg: TargetConfig =
 
 
 def export_recommendations(spark: SparkSession, recs: DataFrame, out_dir: str,
-                           single_file: bool = True) -> DataFrame:
-    """Write gzip text lines (one per user, ordered by user id); return the lines read back."""
+                           single_file: bool = False) -> DataFrame:
+    """Write gzip text lines, one per user, and return the lines read back.
+
+    Files are written in parallel; ``single_file`` makes one file, in one task.
+    """
     store.export_lines(ranking.format_recommendations(recs), out_dir, single_file)
     return store.read_export(spark, out_dir)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PAIR_COUNTS_SCHEMA = "person1 bigint, person2 bigint, slot_counts array<bigint>, common_friends bigint, shard int"
+
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("stage", T.StringType()),
     T.StructField("part", T.IntegerType()),
@@ -90,9 +92,10 @@ def write_pair_counts(pairs: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite makes a rerun of some shards replace exactly
     those shards; the commit protocol stages files, so a failed run leaves no
-    partial shard folder behind.
+    partial shard folder behind.  Rebalancing keeps the files of a shard few and
+    still splits a large shard over several tasks.
     """
-    (pairs.repartition("shard")
+    (pairs.hint("rebalance", "shard")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("shard")
@@ -101,9 +104,7 @@ def write_pair_counts(pairs: DataFrame, path: str) -> None:
 
 def read_pair_counts(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame:
     """Candidates of the chosen shards (all when ``only`` is empty), pruned by partition."""
-    df = spark.read.parquet(path)
-    df = df.select("person1", "person2", "slot_counts", "common_friends",
-                   F.col("shard").cast("int").alias("shard"))
+    df = spark.read.schema(PAIR_COUNTS_SCHEMA).parquet(path)    # without candidates there is no file to tell the columns
     if only:
         df = df.where(F.col("shard").isin([int(s) for s in only]))
     return df
