@@ -5,7 +5,8 @@
 2. Equal normalised lines become one.  The SimHash is cut into ``BLOCKS``
    blocks; two codes that differ in at most ``BLOCKS - 2`` bits agree on two
    blocks, so each pair of blocks is a key to join on.
-3. Every line is compared with the first of its key; edit similarity confirms.
+3. Every line is compared with the first of its key; the edit similarity of
+   their words confirms.
    Where a key still holds lines of several groups, those are compared with each
    other.  So a thousand versions of one line give a thousand comparisons.
 4. The first occurrence of every connected group stays.
@@ -25,9 +26,9 @@ from amity.sources import store
 
 MIN_WORDS = 5           # shorter lines are common by chance and stay
 VOTING_LENGTH = 5       # shorter words are much the same in all lines; they vote only where a line has no longer ones
-SIMILARITY = 0.9        # 1 - edit distance / length of the longer line
+SIMILARITY = 0.9        # 1 - words to change, insert or delete / words of the longer line
 BLOCKS = 5
-NEAR_BITS = 10          # codes further apart aren't compared letter by letter
+NEAR_BITS = 10          # codes further apart aren't compared word by word
 
 # Three counts share one number: 22 bits hold the votes of four million words.
 _LANE = 22
@@ -73,14 +74,20 @@ def block_keys(code: Column) -> Column:
 
 
 def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``id, text`` (normalised) for lines ``id`` at a place ``doc, line``."""
+    """``id, text`` for lines ``id`` at a place ``doc, line``; two characters stand for each word.
+
+    An edit distance of whole words takes a small part of the time that one of
+    letters would take on long lines.
+    """
+    sign = lambda word: F.concat(*[F.char(F.shiftright(F.xxhash64(word), k).bitwiseAND(127)) for k in (0, 7)])
     by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
     found = keyed(docs).join(by_doc, "doc").select("lines", F.explode("wanted").alias("w"))
-    return found.select("w.id", normalised(F.get("lines", F.col("w.line"))).alias("text"))
+    words = F.split(normalised(F.get("lines", F.col("w.line"))), " ")
+    return found.select("w.id", F.array_join(F.transform(words, sign), "").alias("text"))
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` whose texts differ in few enough letters."""
+    """Pairs ``a, b`` whose texts differ in few enough words."""
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("one")), "a") \
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b") \
         .withColumn("most", F.floor(F.greatest(F.length("one"), F.length("other")) * (1 - similarity) + 1e-9).cast("int"))
