@@ -16,7 +16,6 @@ The index is dealt out over tasks in blocks, and so are the queries.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
