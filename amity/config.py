@@ -38,7 +38,7 @@ class ModelConfig:
     train_shards: tuple[int, ...] = (6,)   # empty means every shard
     train_fraction: float = 0.1
     seed: int = 11
-    scorer: str = "random_forest"          # random_forest, boosted_trees, logistic or blend
+    scorer: str = "random_forest"          # random_forest, boosted_trees, logistic, blend or vote_blend
     forest_trees: int = 50
     forest_depth: int = 7
     max_bins: int = 32

@@ -276,3 +276,20 @@ def label_pairs(pairs: DataFrame, positives: DataFrame) -> DataFrame:
 def exclude_existing(pairs: DataFrame, positives: DataFrame) -> DataFrame:
     """Pairs that are not already friendships."""
     return pairs.join(positives.select("person1", "person2"), ["person1", "person2"], "left_anti")
+
+
+def mutual_pairs(pairs: DataFrame, clean: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose users both list each other."""
+    edges = explode_edges(clean)
+    for one, other in (("person1", "person2"), ("person2", "person1")):
+        pairs = pairs.join(edges.select(F.col("user_id").alias(one), F.col("friend_id").alias(other)),
+                           ["person1", "person2"], "left_semi")
+    return pairs
+
+
+def friend_circles(clean: DataFrame, components: DataFrame) -> DataFrame:
+    """``user_id, circle_id, size`` of every core user; who is in no component (``id, component``) is a circle of one."""
+    circles = core_users(clean).join(components.withColumnRenamed("id", "user_id"), "user_id", "left") \
+        .select("user_id", F.coalesce("component", "user_id").alias("circle_id"))
+    sizes = circles.groupBy("circle_id").agg(F.count(F.lit(1)).alias("size"))
+    return circles.join(sizes, "circle_id").select("user_id", "circle_id", "size")

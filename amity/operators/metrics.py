@@ -131,12 +131,13 @@ def area_under_roc_binned(scored: DataFrame, score: str = "score", label: str =
     Scores within one range count as tied.  With equal-frequency ranges the
     error is at most about half the largest range's share of the rows.
     """
-    rows = scored.select(F.col(score).cast("double").alias("score"), F.col(label).alias("label"))
+    store.shared_folder(scored.sparkSession)    # in local mode an unset folder gets a temporary one
+    rows = scored.select(F.col(score).cast("double").alias("score"), F.col(label).alias("label")).checkpoint()
     q = rows.agg(F.percentile_approx(
         "score", [i / bins for i in range(1, bins)], 20 * bins).alias("q")).first()
     cuts = sorted(set(v for v in ((q["q"] if q else None) or []) if v is not None))
-    binned = rows.select((-_range_index(F.col("score"), cuts)).alias("score"), "label")
-    per = _per_score(binned, "score", "label")
+    per = _per_score(rows, "score", "label").groupBy((-_range_index(F.col("score"), cuts)).alias("score")) \
+        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     w = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.orderBy("score").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)

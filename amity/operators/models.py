@@ -89,8 +89,13 @@ def score_with_logistic(examples: DataFrame, model, keep: list[str]) -> DataFram
     return score_pairs(examples, model, "wide", WIDE_FEATURES, keep)
 
 
+def logistic_vote(scored: DataFrame) -> DataFrame:
+    """The logistic model's 0/1 decision as score, in place of its probability."""
+    return scored.withColumn("score", (F.col("score") >= 0.5).cast("double"))
+
+
 def blend_scores(forest: DataFrame, logistic: DataFrame) -> DataFrame:
-    """Unweighted mean of the forest score and the logistic probability per pair."""
+    """Unweighted mean of the forest score and the logistic score per pair."""
     f = forest.select("person1", "person2", "label", F.col("score").alias("forest"))
     lg = logistic.select("person1", "person2", F.col("score").alias("logistic"))
     return f.join(lg, ["person1", "person2"], "inner").withColumn(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.schemas import PROFILE_ATTRIBUTES
@@ -42,17 +42,20 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
 def profile_conflicts(profiles: DataFrame) -> DataFrame:
     """Users with at least two distinct profile rows and the attributes that differ.
 
-    A null counts as a value of its own: each attribute is compared through a
-    struct that is never null itself.
+    A null counts as a value of its own: an attribute differs when its smallest
+    and largest value do, or when only some rows have one.
     """
-    distinct_rows = profiles.distinct()
-    wrapped = [F.struct(F.col(a).alias("v")).alias(a) for a in PROFILE_ATTRIBUTES]
-    per_user = distinct_rows.select("user_id", *wrapped).groupBy("user_id").agg(
+    per_user = profiles.distinct().groupBy("user_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_distinct(F.col(a)).alias(f"_n_{a}") for a in PROFILE_ATTRIBUTES],
+        *[F.struct(F.min(a).alias("least"), F.max(a).alias("most"), F.count(a).alias("known")).alias(f"_{a}")
+          for a in PROFILE_ATTRIBUTES],
     )
+
+    def differs(a: str) -> Column:
+        return (F.col(f"_{a}.least") != F.col(f"_{a}.most")) | F.col(f"_{a}.known").between(1, F.col("rows") - 1)
+
     differing = F.filter(
-        F.array(*[F.when(F.col(f"_n_{a}") > 1, F.lit(a)) for a in sorted(PROFILE_ATTRIBUTES)]),
+        F.array(*[F.when(differs(a), F.lit(a)) for a in sorted(PROFILE_ATTRIBUTES)]),
         lambda x: x.isNotNull(),
     )
     return per_user.where(F.col("rows") > 1).select(

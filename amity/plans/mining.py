@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from amity.config import MiningConfig
 from amity.functions import shard_of
-from amity.operators import graph
+from amity.operators import graph, shared_friends
 from amity.sources import store
 
 STATS_SCHEMA = T.StructType([
@@ -150,3 +150,53 @@ def mine_candidate_pairs(spark: SparkSession, lists: DataFrame, work: str,
         store.store_table(mining_summary(spark, out, cfg).coalesce(1), out.summary)
         store.mark_done(spark, out.work, "summary", [0])
     return out
+
+
+def mine_all_candidate_pairs(spark: SparkSession, clean: DataFrame, work: str,
+                             cfg: MiningConfig = MiningConfig()) -> DataFrame:
+    """Every pair with more than ``more_than`` common friends, without limits on list length or popularity.
+
+    ``clean`` holds clean lists.  The candidates are written by shard and read back.
+    """
+    counts = _all_pair_counts(spark, clean, work, cfg)
+    store.write_pair_counts(counts, f"{work}/pair_counts")
+    return store.read_pair_counts(spark, f"{work}/pair_counts")
+
+
+def _all_pair_counts(spark: SparkSession, clean: DataFrame, work: str, cfg: MiningConfig,
+                     changed: DataFrame | None = None) -> DataFrame:
+    entries = shared_friends.list_entries(clean, cfg)
+    popular = store.store_table(shared_friends.popular_entries(entries), f"{work}/popular_entries")
+    groups = store.store_table(shared_friends.member_groups(entries, popular, cfg, changed), f"{work}/member_groups")
+    pairs = shared_friends.member_pairs(groups, expansion_partitions(spark, groups, cfg))
+    return shared_friends.count_shared(pairs, popular, cfg)
+
+
+def update_candidate_pairs(spark: SparkSession, stored: DataFrame, clean: DataFrame, changed: DataFrame, work: str,
+                           cfg: MiningConfig = MiningConfig()) -> tuple[DataFrame, DataFrame]:
+    """Bring stored candidates up to date after the lists of ``changed`` users (``user_id``) changed.
+
+    ``clean`` holds all lists as they are now.  Only pairs with a changed user
+    are counted again.  Returns the new candidates, written by shard, with their
+    ``previous`` count (null if new), and one row with the numbers of
+    ``added``, ``changed`` and ``removed`` pairs.
+    """
+    changed = changed.select("user_id").distinct()
+    recounted = _all_pair_counts(spark, clean, work, cfg, changed)
+    touched = stored
+    for person in ("person1", "person2"):
+        touched = touched.join(changed.select(F.col("user_id").alias(person), F.lit(True).alias(f"{person}_changed")),
+                               person, "left")
+    is_touched = F.col("person1_changed").isNotNull() | F.col("person2_changed").isNotNull()
+    old = touched.where(is_touched).select("person1", "person2", F.col("common_friends").alias("previous"),
+                                           F.col("slot_counts").alias("previous_slots"))
+    merged = store.store_table(recounted.join(old, ["person1", "person2"], "full"), f"{work}/recounted")
+    kept = touched.where(~is_touched).select(*stored.columns, F.col("common_friends").alias("previous"))
+    store.write_pair_counts(merged.where("common_friends is not null").select(*stored.columns, "previous").unionByName(kept),
+                            f"{work}/pair_counts")
+    report = store.store_table(merged.agg(
+        F.count_if(F.col("previous").isNull()).alias("added"),
+        F.count_if(F.col("slot_counts") != F.col("previous_slots")).alias("changed"),
+        F.count_if(F.col("common_friends").isNull()).alias("removed")), f"{work}/changes")
+    updated = spark.read.schema(f"{store.PAIR_COUNTS_SCHEMA}, previous bigint").parquet(f"{work}/pair_counts")
+    return updated.select(*stored.columns, "previous"), report

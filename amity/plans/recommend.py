@@ -7,12 +7,15 @@ written as gzip text lines ordered by user id.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.config import TargetConfig
+from amity.config import FlowConfig, TargetConfig
 from amity.operators import graph, models, profiles, ranking
 from amity.operators.vectors import COMPACT_FEATURES, WIDE_FEATURES, feature_array
+from amity.plans import ingest, mining, training
 from amity.sources import store
 
 _TARGETS = TargetConfig()
@@ -58,9 +61,11 @@ def target_examples(open_pairs: DataFrame, clean_profiles: DataFrame) -> DataFra
 def score_open_pairs(examples: DataFrame, scorer: str, fitted: dict) -> DataFrame:
     """Scores of open target pairs with the chosen scorer (``fitted`` maps name to model)."""
     keep = ["person1", "person2"]
-    if scorer == "blend":
+    if scorer in ("blend", "vote_blend"):
         forest = models.score_with_forest(examples, fitted["random_forest"], keep)
         logistic = models.score_with_logistic(examples, fitted["logistic"], keep)
+        if scorer == "vote_blend":
+            logistic = models.logistic_vote(logistic)
         return forest.withColumnRenamed("score", "forest").join(
             logistic.withColumnRenamed("score", "logistic"), keep
         ).select(*keep, ((F.col("forest") + F.col("logistic")) / 2.0).alias("score"))
@@ -87,3 +92,34 @@ def export_recommendations(spark: SparkSession, recs: DataFrame, out_dir: str,
     """
     store.export_lines(ranking.format_recommendations(recs), out_dir, single_file)
     return store.read_export(spark, out_dir)
+
+
+def recommend_from_text(spark: SparkSession, friend_text: str, profile_text: str, work: str,
+                        cfg: FlowConfig = FlowConfig()) -> DataFrame:
+    """From uploaded text files to gzip recommendation lists, without limits on lists or popularity.
+
+    Everything is stored under ``work``: clean tables, candidates by shard,
+    models, threshold, recommendations and their lines.  Every row has the
+    ``threshold`` that was applied.  When the validation side holds no
+    friendship there is none: a warning is logged and no score is cut.
+    """
+    clean, _ = ingest.ingest_friend_list_text(spark, friend_text, f"{work}/clean_friend_lists")
+    clean_profiles = store.store_table(profiles.clean_profiles(ingest.ingest_profile_text(spark, profile_text)),
+                                       f"{work}/clean_profiles")
+    cands = mining.mine_all_candidate_pairs(spark, clean, work, cfg.mining)
+    out = training.TrainingOutput(work)
+    shards = list(cfg.model.train_shards)
+    known = store.read_pair_counts(spark, f"{work}/pair_counts", shards or None)
+    examples = store.store_table(training.example_rows(known, clean, clean_profiles, shards, cfg.mining), out.examples)
+    report = training.train_link_model(spark, examples, out, cfg.model)
+    threshold = training.stored_threshold(spark, out) if training.validation_has_friends(report) else None
+    if threshold is None:
+        logging.getLogger(__name__).warning("no friendship on the validation side: recommendations are not cut by score")
+    fitted = {name: training.load_model(name, out) for name in training.scorer_parts(cfg.model.scorer)}
+    open_pairs = open_target_pairs(cands, clean, cfg.targets)
+    scored = score_open_pairs(target_examples(open_pairs, clean_profiles), cfg.model.scorer, fitted)
+    ranked = rank_scored(scored, float("-inf") if threshold is None else threshold, cfg.targets)
+    recs = store.store_table(ranked.select("user_id", "candidate_id", "score", F.lit(threshold).cast("double").alias("threshold"), "rank"),
+                             f"{work}/recommendations")
+    export_recommendations(spark, recs, f"{work}/lines")
+    return recs

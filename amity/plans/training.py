@@ -57,6 +57,15 @@ def example_rows(cands: DataFrame, clean: DataFrame, clean_profiles: DataFrame,
     )
 
 
+def symmetric_example_rows(cands: DataFrame, clean: DataFrame, clean_profiles: DataFrame) -> DataFrame:
+    """As :func:`example_rows`, labelled 1 when either user lists the other; ``directed_label`` has the usual label."""
+    directed = graph.label_pairs(cands, graph.positive_pairs(clean)).withColumnRenamed("label", "directed_label")
+    labelled = graph.label_pairs(directed, graph.positive_pairs_symmetric(clean))
+    feats = profiles.pair_features(profiles.attach_profiles(labelled, clean_profiles))
+    return feats.select("person1", "person2", "label", "directed_label",
+                        feature_array(WIDE_FEATURES).alias("wide"), feature_array(COMPACT_FEATURES).alias("compact"))
+
+
 def build_training_examples(spark: SparkSession, pair_counts: str, clean_lists: str,
                             profile_rows: DataFrame, out: TrainingOutput,
                             cfg: ModelConfig = ModelConfig(),
@@ -122,11 +131,13 @@ def validation_scores(name: str, split: DataFrame, out: TrainingOutput,
 def blended_validation_scores(split: DataFrame, out: TrainingOutput, cfg: ModelConfig) -> DataFrame:
     forest = validation_scores("random_forest", split, out, cfg)
     logistic = validation_scores("logistic", split, out, cfg)
+    if cfg.scorer == "vote_blend":
+        logistic = models.logistic_vote(logistic)
     return models.blend_scores(forest, logistic)
 
 
 def scorer_validation(split: DataFrame, out: TrainingOutput, cfg: ModelConfig) -> DataFrame:
-    if cfg.scorer == "blend":
+    if cfg.scorer in ("blend", "vote_blend"):
         return blended_validation_scores(split, out, cfg)
     return validation_scores(cfg.scorer, split, out, cfg)
 
@@ -152,6 +163,16 @@ def load_model(name: str, out: TrainingOutput):
     return models.MODEL_CLASSES[name].load(out.model(name))
 
 
+def scorer_parts(scorer: str) -> list[str]:
+    """The fitted models that a scorer needs."""
+    return ["random_forest", "logistic"] if scorer in ("blend", "vote_blend") else [scorer]
+
+
+def validation_has_friends(report: DataFrame) -> bool:
+    """Whether the validation side held a friendship; without one no threshold means anything."""
+    return not report.where("metric = 'recall' and value is not null").isEmpty()
+
+
 def stored_threshold(spark: SparkSession, out: TrainingOutput) -> float | None:
     """The chosen F2 threshold (one number), or None when validation had no positive."""
     row = spark.read.parquet(out.threshold).first()

@@ -27,3 +27,10 @@ HELD_OUT_LINKS = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("friend_id", T.LongType()),
 ])
+
+FRIEND_LIST_UPDATES = T.StructType([
+    T.StructField("upload_id", T.LongType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("uploaded_at", T.LongType()),
+    T.StructField("friends", T.ArrayType(FRIEND_ENTRY)),
+])

@@ -56,3 +56,12 @@ def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_out_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_held_out_links(spark, table_path(data_dir, "held_out_links"))
+
+
+def friend_list_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later uploads of whole lists, as a stream.
+
+    The pattern matches the one table; a stream of files takes a folder or a
+    pattern, but not the path of a single file.
+    """
+    return spark.readStream.schema(schemas.FRIEND_LIST_UPDATES).parquet(table_path(data_dir, "friend_list_update[s]"))

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame, Row
 
-TABLES = ("friend_lists", "profiles", "held_out_links")
+TABLES = ("friend_lists", "profiles", "held_out_links", "friend_list_updates")
 
 
 def _norm(v, digits: int = 6):
