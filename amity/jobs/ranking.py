@@ -79,9 +79,13 @@ def export_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per core target user: candidates, open candidates and recommendations."""
     clean = clean_lists(spark, data_dir)
-    cands = candidates(spark, data_dir)
+    work = store.new_workspace(spark, "recommendation_coverage")
+    cands = store.store_table(candidates(spark, data_dir), f"{work}/candidates")
     open_pairs = recommend.open_target_pairs(cands, clean, TARGETS)
-    top = top_candidates_per_user(spark, data_dir)
+    labelled = graph.label_pairs(cands, graph.positive_pairs(clean))
+    curve = metrics.threshold_curve(labelled.withColumn("score", F.col("common_friends").cast("double")))
+    directed = ranking.direct_pairs(open_pairs, "common_friends")
+    top = ranking.top_k_per_user(ranking.filter_by_threshold(directed, metrics.best_threshold(curve), TARGETS), TARGETS.k)
 
     def per_user(pairs: DataFrame, name: str) -> DataFrame:
         ends = pairs.select(F.inline(F.array(
