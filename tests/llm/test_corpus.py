@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from amity.llm import likelihood, lines, mixing, near_duplicates, neighbours, packing, passages, personal_data, quality, token_counts
 from amity.llm.queries import tokenizer_file
 from tests.llm import reference
@@ -63,6 +64,15 @@ def test_near_duplicates_in_blocks(docs, texts, monkeypatch):
     assert found == {i: c for i, (_, c) in reference.near_duplicate_components(texts).items()}
 
 
+def test_corpus_drops_copies_from_four_fifths_on(spark):
+    words = prose(21, 104).split(" ")
+    near = words[:52] + ["changed"] + words[53:]
+    near[20] = "changed"        # 90 of 110 shingles agree
+    rows = [(1, " ".join(words)), (2, " ".join(near))]
+    kept = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+
+
 def test_neighbours_recall_and_order(spark):
     random_state = np.random.default_rng(1)
     centres = random_state.normal(size=(20, 16))
