@@ -39,10 +39,14 @@ def load_encoding(tokenizer_file: str) -> tiktoken.Encoding:
 
 
 class TextEncoder:
-    """Encodes blocks of texts and remembers the pieces it has met."""
+    """Encodes blocks of texts and remembers the pieces it has met.
 
-    def __init__(self, tokenizer_file: str):
+    Strings such as <|endoftext|> get their special ids, or with ``special=False`` those of ordinary text.
+    """
+
+    def __init__(self, tokenizer_file: str, special: bool = True):
         self.encoding = load_encoding(tokenizer_file)
+        self.allowed = self.encoding.special_tokens_set if special else set()
         self.known: dict[int, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +68,7 @@ class TextEncoder:
         for key, a, b in zip(keys.tolist(), start[first].tolist(), end[first].tolist()):
             ids = known.get(key)
             if ids is None:
-                ids = known[key] = array("I", self.encoding.encode(raw[a:b].decode(), allowed_special="all")).tobytes()
+                ids = known[key] = array("I", self.encoding.encode(raw[a:b].decode(), allowed_special=self.allowed, disallowed_special=())).tobytes()
             found.append(ids)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         pool = np.frombuffer(b"".join(found), np.uint32)
