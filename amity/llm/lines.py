@@ -1,10 +1,11 @@
 """Remove lines that repeat across a corpus, also when they differ slightly.
 
-1. Lines are normalised (lower case, letters and digits only).  The words of a
-   line vote on the 64 bits of its SimHash.
-2. Equal normalised lines become one.  The SimHash is cut into ``BLOCKS``
-   blocks; two codes that differ in at most ``BLOCKS - 2`` bits agree on two
-   blocks, so each pair of blocks is a key to join on.
+1. Lines are normalised (lower case, letters and digits only).  Equal
+   normalised lines become one.
+2. Lines of ``MIN_LETTERS`` or more are sets of word pairs, or of four-letter
+   runs where they have few words.  The smallest of their hash values under
+   ``BANDS * ROWS`` hash functions agree as often as the sets overlap; each band
+   of ``ROWS`` values is a key to join on.
 3. Every line is compared with the first of its key; the edit similarity of
    their words confirms.
    Where a key still holds lines of several groups, those are compared with each
@@ -16,27 +17,21 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amity.operators.components import connected_components
 from amity.sources import store
 
-MIN_WORDS = 5           # shorter lines are common by chance and stay
-VOTING_LENGTH = 5       # shorter words are much the same in all lines; they vote only where a line has no longer ones
+MIN_LETTERS = 20        # shorter lines are alike by chance; only their exact copies count
 SIMILARITY = 0.9        # 1 - words to change, insert or delete / words of the longer line
-BLOCKS = 5
-NEAR_BITS = 10          # codes further apart aren't compared word by word
-
-# Three counts share one number: 22 bits hold the votes of four million words.
-_LANE = 22
-_LANES = 1 | 1 << _LANE | 1 << 2 * _LANE
+MANY_WORDS = 20         # from here on word pairs describe a line, below it runs of letters; just below it both do
+BANDS, ROWS = 16, 3
+NEAR_BITS = 18          # of BANDS * ROWS; unrelated lines differ in half of them and aren't compared in full
 
 
 def normalised(line: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -46,68 +41,72 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n").alias("lines"))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """``doc, line, id`` (hash of the normalised line) and ``code`` (its SimHash) for lines of MIN_WORDS or more."""
-    lines = keyed(docs).select("doc", F.posexplode("lines").alias("line", "text")) \
-        .select("doc", "line", normalised("text").alias("text"))
-    words = lines.select("doc", "line", F.xxhash64("text").alias("id"), F.split("text", " ").alias("words"))
-    long = F.filter("words", lambda w: F.length(w) >= VOTING_LENGTH)
-    voters = words.select("doc", "line", "id", long.alias("long"), F.when(F.size("words") >= MIN_WORDS, F.col("words")).alias("words"))
-    votes = voters.select("doc", "line", "id", F.explode_outer(
-        F.when(F.col("words").isNotNull(), F.when(F.size("long") > 0, F.col("long")).otherwise(F.col("words")))).alias("word")) \
-        .withColumn("bits", F.xxhash64("word")).groupBy("doc", "line", "id").agg(
-            F.count("word").alias("n"),
-            *[F.sum(F.shiftrightunsigned("bits", s).bitwiseAND(_LANES)).alias(f"v{s}") for s in range(_LANE)]).where("n > 0")
-    code = F.lit(0).cast("long")
-    for bit in range(64):
-        count = F.shiftrightunsigned(f"v{bit % _LANE}", bit // _LANE * _LANE).bitwiseAND((1 << _LANE) - 1)
-        code = code.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), bit))
-    return votes.select("doc", "line", "id", code.alias("code"))
+def normalised_lines(docs: DataFrame) -> DataFrame:
+    """``doc, line, id`` (hash of the normalised line) and ``text`` (that line) for lines of five words or more."""
+    return keyed(docs).select("doc", F.posexplode("lines").alias("line", "text")) \
+        .select("doc", "line", normalised("text").alias("text")).where("size(split(text, ' ')) >= 5") \
+        .select("doc", "line", F.xxhash64("text").alias("id"), "text")
 
 
-def block_keys(code: Column) -> Column:
-    """One key for each pair of blocks, from the bits in both."""
-    edges = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return F.array(*[F.xxhash64(F.lit(i), code.bitwiseAND(F.lit(signed(a | b)))) for i, (a, b) in enumerate(combinations(masks, 2))])
+def joined(parts: Column, gap: int) -> Column:
+    """Hashes of every part with the one ``gap`` places on; the last ones stand alone."""
+    return F.zip_with(parts, F.slice(parts, 1 + gap, 1 << 30), lambda a, b: F.xxhash64(a, b))
 
 
-def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``id, text`` for lines ``id`` at a place ``doc, line``; two characters stand for each word.
+def signatures(docs: DataFrame) -> DataFrame:
+    """``id, code, keys`` of different lines: ``code`` has one bit of each smallest hash value, ``keys`` one key for each band."""
+    lines = normalised_lines(docs).where(F.length("text") >= MIN_LETTERS).select("id", "text").dropDuplicates(["id"])
+    words = F.split("text", " ")
+    by_letters = F.when(F.size(words) < MANY_WORDS, joined(joined(F.split("text", ""), 1), 2))
+    by_words = F.when(F.size(words) >= MANY_WORDS * 3 // 4, joined(words, 1))
+    parts = lines.select("id", F.posexplode(F.array(by_letters, by_words)).alias("kind", "parts")).select("id", "kind", F.explode("parts").alias("part"))
+    # Lines are dealt out by id already, so the values of a line meet without another shuffle.
+    least = parts.groupBy("id", "kind").agg(*[F.min(F.xxhash64("part", F.lit(k))).alias(f"v{k}") for k in range(BANDS * ROWS)])
+    code = F.lit(0).cast("long")
+    for k in range(BANDS * ROWS):
+        code = code.bitwiseOR(F.shiftleft(F.col(f"v{k}").bitwiseAND(1), k))
+    keys = [F.xxhash64("kind", F.lit(band), *[f"v{band * ROWS + row}" for row in range(ROWS)]) for band in range(BANDS)]
+    return least.select("id", code.alias("code"), F.array(*keys).alias("keys"))
 
-    An edit distance of whole words takes a small part of the time that one of
-    letters would take on long lines.
-    """
+
+def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``id, letters, words`` for lines ``id`` at a place ``doc, line``; in ``words`` two characters stand for each word."""
     sign = lambda word: F.concat(*[F.char(F.shiftright(F.xxhash64(word), k).bitwiseAND(127)) for k in (0, 7)])
     by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
     found = keyed(docs).join(by_doc, "doc").select("lines", F.explode("wanted").alias("w"))
-    words = F.split(normalised(F.get("lines", F.col("w.line"))), " ")
-    return found.select("w.id", F.array_join(F.transform(words, sign), "").alias("text"))
+    return found.select("w.id", normalised(F.get("lines", F.col("w.line"))).alias("letters")).dropDuplicates(["id"]) \
+        .select("id", "letters", F.array_join(F.transform(F.split("letters", " "), sign), "").alias("words"))
+
+
+def alike(one: str, other: str, similarity: float) -> Column:
+    """Whether few enough characters differ."""
+    most = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - similarity) + 1e-9).cast("int")
+    # The distance is only taken where the lengths allow it.
+    return F.when(F.abs(F.length(one) - F.length(other)) <= most, F.call_function("levenshtein", F.col(one), F.col(other), most) >= 0).otherwise(False)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` whose texts differ in few enough words."""
-    both = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("one")), "a") \
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b") \
-        .withColumn("most", F.floor(F.greatest(F.length("one"), F.length("other")) * (1 - similarity) + 1e-9).cast("int"))
-    return both.where(F.abs(F.length("one") - F.length("other")) <= F.col("most")) \
-        .where(F.expr("levenshtein(one, other, most) >= 0")).select("a", "b")
+def confirmed(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, work: str, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` that differ in few enough words."""
+    pairs = store.store_table(pairs, f"{work}/pairs")
+    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    places = distinct.join(wanted, "id").select("id", "first.doc", "first.line")
+    texts = store.store_table(line_texts(docs, places), f"{work}/texts")
+    both = pairs.join(texts.toDF("a", "a_letters", "a_words"), "a").join(texts.toDF("b", "b_letters", "b_words"), "b")
+    return store.store_table(
+        both.where(alike("a_words", "b_words", similarity)).select("a", "b"), f"{work}/links")
 
 
 def similar_lines(docs: DataFrame, distinct: DataFrame, work: str, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect every group of similar lines; ``distinct``: ``id, code, first`` of different lines."""
+    """Links ``a, b`` that connect every group of similar lines; ``distinct``: ``id, first`` of different lines."""
     near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= NEAR_BITS
-    keys = distinct.select("id", "code", F.explode(block_keys(F.col("code"))).alias("key"))
+    signed = store.store_table(signatures(docs), f"{work}/signatures")
+    keys = signed.select("id", "code", F.explode("keys").alias("key")).repartition("key")
     firsts = keys.groupBy("key").agg(F.min("id").alias("a"), F.min_by("code", "id").alias("a_code"), F.count("*").alias("n")).where("n > 1")
     shared = keys.join(firsts, "key").where((F.col("n") > 2) | near("code", "a_code"))
     shared = store.store_table(shared, f"{work}/shared-keys")
-    wanted = shared.select("id").union(shared.select("a")).distinct()
-    places = distinct.join(wanted, "id").select("id", "first.doc", "first.line")
-    texts = store.store_table(line_texts(docs, places), f"{work}/texts")
 
     star = shared.where("id <> a").where(near("code", "a_code")).select("a", F.col("id").alias("b")).distinct()
-    links = store.store_table(confirmed(star, texts, similarity), f"{work}/links")
+    links = confirmed(docs, distinct, star, f"{work}/first", similarity)
     groups = connected_components(links).select("id", "component")
     crowded = store.store_table(
         shared.where("n > 2").join(groups, "id", "left").select("key", "id", "code", F.coalesce("component", "id").alias("group")), f"{work}/crowded")
@@ -116,7 +115,7 @@ def similar_lines(docs: DataFrame, distinct: DataFrame, work: str, similarity: f
     other = one.select("key", F.col("id").alias("b"), F.col("code").alias("b_code"), F.col("group").alias("b_group"))
     rest = one.join(other, (one["key"] == other["key"]) & (F.col("id") < F.col("b")) & (F.col("group") != F.col("b_group")) & near("code", "b_code")) \
         .select(F.col("id").alias("a"), "b").distinct()
-    return links.union(store.store_table(confirmed(rest, texts, similarity), f"{work}/more-links"))
+    return links.union(confirmed(docs, distinct, rest, f"{work}/rest", similarity))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -128,10 +127,10 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     Null and empty texts have no lines.  Equal rows count as one document.
     """
     work = store.new_workspace(docs.sparkSession, "lines")
-    found = store.store_table(signatures(docs), f"{work}/signatures")
+    found = store.store_table(normalised_lines(docs).select("doc", "line", "id"), f"{work}/lines")
     place = F.struct("doc", "line")
     distinct = store.store_table(
-        found.groupBy("id").agg(F.min(place).alias("first"), F.first("code").alias("code"), F.count("*").alias("n")), f"{work}/distinct")
+        found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")), f"{work}/distinct")
     groups = connected_components(similar_lines(docs, distinct, work, similarity))
     named = distinct.join(groups, "id", "left").select("id", "first", "n", F.coalesce("component", "id").alias("group"))
     named = store.store_table(named, f"{work}/groups")

@@ -148,6 +148,20 @@ def test_repeated_lines(docs, odd, texts):
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_with_changed_words(spark):
+    pick, words = random.Random(3), prose(8, 3000).split(" ")
+    rows = []
+    for i in range(400):        # a tenth of the words differ in the second line of each pair
+        line = pick.choices(words, k=pick.randint(10, 100))
+        other = list(line)
+        for k in pick.sample(range(len(line)), len(line) // 10):
+            other[k] = pick.choice(words)
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(other))]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert all(r.doc.doc_id == r["first"].doc.doc_id + 1 for r in found)
+    assert len(found) >= 0.98 * 400
+
+
 def test_mix_reaches_targets(spark, odd):
     rows = [(i, prose(i, i % 50), f"s{i % 7 if i % 3 else 0}") for i in range(2000)]
     mixed = mixing.mix_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"))
