@@ -1,7 +1,7 @@
 """Remove lines that repeat across a corpus, also when they differ slightly.
 
 1. Lines are normalised (lower case, letters and digits only).  Equal
-   normalised lines become one.
+   normalised lines become one, however short they are.
 2. Lines of ``MIN_LETTERS`` or more are sets of word pairs, or of four-letter
    runs where they have few words.  The smallest of their hash values under
    ``BANDS * ROWS`` hash functions agree as often as the sets overlap; each band
@@ -42,9 +42,9 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def normalised_lines(docs: DataFrame) -> DataFrame:
-    """``doc, line, id`` (hash of the normalised line) and ``text`` (that line) for lines of five words or more."""
+    """``doc, line, id`` (hash of the normalised line) and ``text`` (that line) for lines with a letter or digit."""
     return keyed(docs).select("doc", F.posexplode("lines").alias("line", "text")) \
-        .select("doc", "line", normalised("text").alias("text")).where("size(split(text, ' ')) >= 5") \
+        .select("doc", "line", normalised("text").alias("text")).where("text <> ''") \
         .select("doc", "line", F.xxhash64("text").alias("id"), "text")
 
 

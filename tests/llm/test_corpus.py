@@ -162,6 +162,12 @@ def test_lines_with_changed_words(spark):
     assert len(found) >= 0.98 * 400
 
 
+def test_short_lines_repeat_exactly(spark):
+    rows = [(1, "Read more\n这是一个很长的中文句子没有空格\n---"), (2, "read more!\n这是一个很长的中文句子没有空格\n---\nRead mode")]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert sorted((r.doc.doc_id, r.line) for r in found) == [(2, 0), (2, 1)]
+
+
 def test_mix_reaches_targets(spark, odd):
     rows = [(i, prose(i, i % 50), f"s{i % 7 if i % 3 else 0}") for i in range(2000)]
     mixed = mixing.mix_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"))
