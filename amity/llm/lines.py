@@ -7,7 +7,7 @@
    ``BANDS * ROWS`` hash functions agree as often as the sets overlap; each band
    of ``ROWS`` values is a key to join on.
 3. Every line is compared with the first of its key; the edit similarity of
-   their words confirms.
+   their words or of their letters confirms.
    Where a key still holds lines of several groups, those are compared with each
    other.  So a thousand versions of one line give a thousand comparisons.
 4. The first occurrence of every connected group stays.
@@ -24,7 +24,7 @@ from amity.operators.components import connected_components
 from amity.sources import store
 
 MIN_LETTERS = 20        # shorter lines are alike by chance; only their exact copies count
-SIMILARITY = 0.9        # 1 - words to change, insert or delete / words of the longer line
+SIMILARITY = 0.9        # 1 - words (or letters) to change, insert or delete / words (or letters) of the longer line
 MANY_WORDS = 20         # from here on word pairs describe a line, below it runs of letters; just below it both do
 BANDS, ROWS = 16, 3
 NEAR_BITS = 18          # of BANDS * ROWS; unrelated lines differ in half of them and aren't compared in full
@@ -86,14 +86,14 @@ def alike(one: str, other: str, similarity: float) -> Column:
 
 
 def confirmed(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, work: str, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` that differ in few enough words."""
+    """Pairs ``a, b`` that differ in few enough words or letters.  Words go first, as they take a small part of the time."""
     pairs = store.store_table(pairs, f"{work}/pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     places = distinct.join(wanted, "id").select("id", "first.doc", "first.line")
     texts = store.store_table(line_texts(docs, places), f"{work}/texts")
     both = pairs.join(texts.toDF("a", "a_letters", "a_words"), "a").join(texts.toDF("b", "b_letters", "b_words"), "b")
     return store.store_table(
-        both.where(alike("a_words", "b_words", similarity)).select("a", "b"), f"{work}/links")
+        both.where(alike("a_words", "b_words", similarity) | alike("a_letters", "b_letters", similarity)).select("a", "b"), f"{work}/links")
 
 
 def similar_lines(docs: DataFrame, distinct: DataFrame, work: str, similarity: float) -> DataFrame:

@@ -168,6 +168,13 @@ def test_short_lines_repeat_exactly(spark):
     assert sorted((r.doc.doc_id, r.line) for r in found) == [(2, 0), (2, 1)]
 
 
+def test_lines_with_a_misspelt_word(spark):
+    # The second line is misspelt for the test.
+    rows = [(1, "subscribe to our weekly newsletter today"), (2, "subscribe to our weekly newsleter today"), (3, "subscribe to their monthly magazine today")]
+    found = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("not kept").collect()
+    assert [r.doc.doc_id for r in found] == [2]
+
+
 def test_mix_reaches_targets(spark, odd):
     rows = [(i, prose(i, i % 50), f"s{i % 7 if i % 3 else 0}") for i in range(2000)]
     mixed = mixing.mix_copies(spark.createDataFrame(rows, "doc_id long, text string, source string"))
