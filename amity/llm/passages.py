@@ -8,6 +8,10 @@ closest suffixes are neighbours.  Neighbours from different documents are
 extended to the right and to the left; what matches over ``LEAST_WORDS`` words
 or more is a repeated passage.  Longer passages hold several such places, whose
 spans overlap and are joined.
+
+Where a minimiser stands in more than two places, the closest neighbour may be
+any of many documents that go on alike, and not the one that also shares the
+words before.  There all windows of ``LEAST_WORDS`` words are matched by hash.
 """
 
 from __future__ import annotations
@@ -85,6 +89,24 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["gram", "follows", "doc_id", "at", "precedes"])
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the windows of LEAST_WORDS words whose minimiser is one of the document's ``grams``."""
+    for batch in batches:
+        for part in text_slices(batch):
+            words = split_words(part.column("text"))
+            hashes = words.hashes()
+            grams, whole = windows(hashes, GRAM), windows(hashes, LEAST_WORDS)
+            for i, wanted in enumerate(part.column("grams")):
+                first, last = words.first[i], words.first[i + 1] - LEAST_WORDS + 1
+                if last <= first:
+                    continue
+                least = sliding(np.minimum, grams[first: last + SURROUNDINGS - 1], SURROUNDINGS)
+                start = np.flatnonzero(np.isin(least, wanted.values.to_numpy().view(np.uint64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(whole[first + start].view(np.int64)), pa.array(np.full(len(start), part.column("doc_id")[i].as_py(), np.int64)),
+                     pa.array(start.astype(np.int64))], names=["window", "doc_id", "start"])
+
+
 def matches(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """For sorted suffixes, the words before and after each that its closest neighbour from another document shares."""
     n = table.num_rows
@@ -134,7 +156,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .where("doc_id is not null and text is not null")
     anchors = store.store_table(docs.mapInArrow(_anchors, "gram long, doc_id long, at int"), f"{work}/anchors")
-    shared = anchors.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = anchors.groupBy("gram").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
     wanted = anchors.join(shared, "gram", "left_semi").groupBy("doc_id").agg(F.collect_set("at").alias("at"))
     suffixes = store.store_table(
         docs.join(wanted, "doc_id").mapInArrow(_suffixes, "gram long, follows binary, doc_id long, at int, precedes binary"), f"{work}/suffixes")
@@ -147,6 +169,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     outer = found.where("gram is not null").select(*_SUFFIXES.names).repartition(1).sortWithinPartitions(*order)
     spans = found.where("gram is null").union(outer.mapInArrow(_compare, found_schema).where("gram is null")).select("doc_id", "start", "stop")
 
+    crowded = anchors.join(shared.where("n > 2"), "gram", "left_semi").groupBy("doc_id").agg(F.collect_set("gram").alias("grams"))
+    covering = store.store_table(docs.join(crowded, "doc_id").mapInArrow(_windows, "window long, doc_id long, start long"), f"{work}/windows")
+    common = covering.groupBy("window").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    spans = spans.union(covering.join(common, "window", "left_semi").select("doc_id", "start", (F.col("start") + LEAST_WORDS).alias("stop")))
+
     in_order = Window.partitionBy("doc_id").orderBy("start", "stop")
     reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     apart = spans.distinct().withColumn("new", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))

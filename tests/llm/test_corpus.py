@@ -195,6 +195,18 @@ def test_passages_equal_brute_force(docs, odd, texts):
     assert {r.doc_id for r in passages.repeated_passages(odd).collect()} == {i for i in got if got[i]}
 
 
+def test_passages_that_run_into_common_text(spark):
+    common = prose(30, 45)
+    texts = {i: f"{prose(1000 + i, 30)} {common} {prose(3000 + i, 5)}" for i in range(300)}
+    for i in range(40):     # two documents each share 20 words before the common ones
+        own = prose(5000 + i, 20)
+        texts |= {1000 + i: f"{prose(6000 + i, 9)} {own} {common} {prose(7000 + i, 5)}", 2000 + i: f"{own} {common} {prose(8000 + i, 5)}"}
+    got = defaultdict(set)
+    for r in passages.repeated_passages(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        got[r.doc_id] |= set(range(r.start, r.stop))
+    assert {i: got[i] for i in texts} == reference.passages(texts)
+
+
 def test_likelihood(docs, texts):
     training = {i: t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 5 != 1}
     counts = Counter(w for t in training.values() for w in reference.folded_words(t))
