@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from amity.llm.words import text_slices
 
 KINDS = ("email", "ip", "card", "phone", "iban", "id_number")
-NEAR = 40           # characters before a span that may hold a context word
+NEAR = 40           # characters beside a span that may hold a context word
+BOTH_SIDES = ("iban", "id_number")      # kinds whose context words may also follow
 LEAST_SCORE = 0.5
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,6 +31,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+IBAN_LENGTHS = {x[:2]: int(x[2:]) for x in """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29
+    ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20
+    LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29
+    PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20
+    YE30
+""".split()}
 ID_NUMBER = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 
@@ -64,6 +72,23 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Accounts with fitting check digits, cut to their country's length: capitals or digits after them are other words."""
+    m = IBAN.search(text)
+    while m:
+        start, end = m.span()
+        length = IBAN_LENGTHS.get(text[start:start + 2])
+        if length:
+            places = [i for i in range(start, end) if text[i] != " "]
+            end = places[length - 1] + 1 if len(places) >= length else start
+        account = text[start:end].replace(" ", "")
+        whole = not text[end:end + 1].isalnum()
+        found = whole and 15 <= len(account) <= 34 and mod97(account)
+        if found:
+            yield start, end
+        m = IBAN.search(text, end if found else start + 4)
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost matches; the part before each @ is looked up backwards from it, so long runs cost no more than others."""
     done, at = 0, text.find("@")
@@ -91,9 +116,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 9 <= len(NOT_DIGITS.sub("", m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(m[0].replace(" ", "")) <= 34 and mod97(m[0]):
-            yield "iban", *m.span()
+    for start, end in ibans(text):
+        yield "iban", start, end
     for m in ID_NUMBER.finditer(text):
         yield "id_number", *m.span()
 
@@ -102,7 +126,7 @@ def find_spans(text: str | None, least_score: float = LEAST_SCORE) -> list[Span]
     """Spans of a text by kind (as in ``KINDS``), then start.  A null text has none."""
     spans = []
     for kind, start, end in proposals(text or ""):
-        near = CONTEXT[kind].search(text, max(0, start - NEAR), start)
+        near = CONTEXT[kind].search(text, max(0, start - NEAR), start) or kind in BOTH_SIDES and CONTEXT[kind].search(text, end, end + NEAR)
         score = min(1.0, BASE_SCORE[kind] + (CONTEXT_SCORE if near else 0))
         if score >= least_score:
             spans.append(Span(kind, start, end, score))

@@ -106,6 +106,16 @@ def test_personal_data_equals_patterns(docs, texts):
     assert found[5] == [] and len(found) == len(texts)
 
 
+def test_accounts_before_other_words_and_context_behind():
+    # Made-up personal data: the accounts are published examples.
+    spans = lambda text: [(s.kind, text[s.start:s.end]) for s in personal_data.find_spans(text) if s.kind in ("iban", "id_number")]
+    assert spans("BE68 5390 0754 7034 BIC ABCDBEBB") == [("iban", "BE68 5390 0754 7034")]
+    assert spans("BE68539007547034 2024-01-03") == [("iban", "BE68539007547034")]
+    assert spans("BE68 5390 0754 7034 AT61 1904 3002 3457 3201") == [("iban", "BE68 5390 0754 7034"), ("iban", "AT61 1904 3002 3457 3201")]
+    assert spans("BE685390075470341234") == []
+    assert spans("123-45-6789 (SSN)") == [("id_number", "123-45-6789")]
+
+
 def test_quality_counts_and_filter(docs, texts):
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     for r in quality.measured(docs).collect():
