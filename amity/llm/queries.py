@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm import likelihood, lines, mixing, near_duplicates, neighbours, packing, passages, personal_data, quality
+from amity.llm import likelihood, lines, mixing, near_duplicates, neighbours, packing, passages, personal_data, quality, whitening
 from amity.sources.tables import table_path
 
 
@@ -80,3 +80,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under word frequencies and under the subword lattice."""
     return likelihood.score_documents(documents(spark, data_dir), tokenizer_file())
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight uncorrelated components of every vector, in steps of 1/1024 so that sums are exact.
+
+    ``deviation`` is the squared distance from the mean times the squared number of rows, to compare runs.
+    """
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings")).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    steps = F.when(whitening.sound(F.col("embedding")), F.transform("embedding", lambda c: F.floor(1024 * c).cast("long") + 100_000))
+    found = whitening.whiten_vectors(vectors.select("vec_id", steps.alias("steps"), steps.alias("vector")), "vector")
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if found is None:
+        return spark.createDataFrame([], columns)
+    sums = found.rows.select(F.posexplode("steps")).groupBy("pos").agg(F.sum("col").alias("sum"), F.count("*").alias("n")).orderBy("pos").collect()
+    n = sums[0].n
+    distance = F.aggregate(F.zip_with("steps", F.lit([r["sum"] for r in sums]), lambda x, s: n * x - s), F.lit(0).cast("long"), lambda a, d: a + d * d)
+    each = found.rows.select("vec_id", distance.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+                       F.get(F.lit(found.explained.tolist()), F.col("at")).alias("explained"), F.lit(found.identity_error).alias("identity_error"))
