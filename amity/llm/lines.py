@@ -2,80 +2,105 @@
 
 1. Lines are normalised (lower case, letters and digits only).  Equal
    normalised lines become one, however short they are.
-2. Lines of ``MIN_LETTERS`` or more are sets of word pairs, or of four-letter
-   runs where they have few words.  The smallest of their hash values under
-   ``BANDS * ROWS`` hash functions agree as often as the sets overlap; each band
-   of ``ROWS`` values is a key to join on.
-3. Every line is compared with the first of its key; the edit similarity of
-   their words or of their letters confirms.
-   Where a key still holds lines of several groups, those are compared with each
-   other.  So a thousand versions of one line give a thousand comparisons.
-4. The first occurrence of every connected group stays.
+2. Every line gets a SimHash of ``BLOCKS`` blocks.  Each word votes in one block
+   only, so a changed word changes at most two blocks and leaves the others alike.
+3. Rows of the same block, or of the same few blocks where words are few, meet in
+   the order of the blocks that follow.  Every line is compared with the two before
+   it, so comparisons grow with the lines, however many share a block.
+4. Where few enough bits of the whole codes differ, the edit similarity of their
+   words or of their letters confirms.
+5. The first occurrence of every connected group stays.
 
 Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from amity.operators.components import connected_components
 from amity.sources import store
 
-MIN_LETTERS = 20        # shorter lines are alike by chance; only their exact copies count
 SIMILARITY = 0.9        # 1 - words (or letters) to change, insert or delete / words (or letters) of the longer line
-MANY_WORDS = 20         # from here on word pairs describe a line, below it runs of letters; just below it both do
-BANDS, ROWS = 16, 3
-NEAR_BITS = 18          # of BANDS * ROWS; unrelated lines differ in half of them and aren't compared in full
+BLOCKS = 8
+FULL = 16               # words that fill the blocks of a line; of twice as many every other word votes, and so on
+LETTERS_IN_A_WORD = 16  # text with longer words on average has no spaces, so its letters count as words
+
+# Votes are added up in four lanes of 15 bits each, so eight sums hold those for 32 bits.
+ONES = 1 | 1 << 15 | 1 << 30 | 1 << 45
+SUMS = 8
+BLOCK_BITS = 4 * SUMS
+NEAR_BITS = 60          # of BLOCKS * BLOCK_BITS; nearly all similar lines differ in fewer bits, most others in more
 
 
 def normalised(line: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """Add ``doc``, which names a document also where ids are null or repeated; equal rows are one document."""
-    return docs.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("sum")).alias("doc"),
-        F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n").alias("lines"))
-
-
 def normalised_lines(docs: DataFrame) -> DataFrame:
-    """``doc, line, id`` (hash of the normalised line) and ``text`` (that line) for lines with a letter or digit."""
-    return keyed(docs).select("doc", F.posexplode("lines").alias("line", "text")) \
+    """``doc, line, id`` (hash of the normalised line) and ``text`` (that line) for lines with a letter or digit.
+
+    ``doc`` names a document also where ids are null or repeated; equal rows are one document.
+    """
+    doc = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("sum"))
+    lines = F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), "\n")
+    return docs.select(doc.alias("doc"), F.posexplode(lines).alias("line", "text")) \
         .select("doc", "line", normalised("text").alias("text")).where("text <> ''") \
         .select("doc", "line", F.xxhash64("text").alias("id"), "text")
 
 
-def joined(parts: Column, gap: int) -> Column:
-    """Hashes of every part with the one ``gap`` places on; the last ones stand alone."""
-    return F.zip_with(parts, F.slice(parts, 1 + gap, 1 << 30), lambda a, b: F.xxhash64(a, b))
-
-
-def signatures(docs: DataFrame) -> DataFrame:
-    """``id, code, keys`` of different lines: ``code`` has one bit of each smallest hash value, ``keys`` one key for each band."""
-    lines = normalised_lines(docs).where(F.length("text") >= MIN_LETTERS).select("id", "text").dropDuplicates(["id"])
-    words = F.split("text", " ")
-    by_letters = F.when(F.size(words) < MANY_WORDS, joined(joined(F.split("text", ""), 1), 2))
-    by_words = F.when(F.size(words) >= MANY_WORDS * 3 // 4, joined(words, 1))
-    parts = lines.select("id", F.posexplode(F.array(by_letters, by_words)).alias("kind", "parts")).select("id", "kind", F.explode("parts").alias("part"))
-    # Lines are dealt out by id already, so the values of a line meet without another shuffle.
-    least = parts.groupBy("id", "kind").agg(*[F.min(F.xxhash64("part", F.lit(k))).alias(f"v{k}") for k in range(BANDS * ROWS)])
+def level(words: Column) -> Column:
+    """How full the blocks are: from 0 on every 2 ** level-th word votes, below it ``1 - level`` blocks are needed to tell lines apart."""
+    return F.greatest(F.floor(F.log2(words / FULL)), F.lit(-2)).cast("int")
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """``id, level, code0, ...``: the SimHash blocks of different lines; null where no word votes."""
+    texts = lines.select("id", "text").dropDuplicates(["id"])
+    words = F.array_distinct(F.split("text", " "))
+    words = F.when(F.size(words) * LETTERS_IN_A_WORD < F.length("text"), F.array_distinct(F.split("text", ""))).otherwise(words)
+    # Lines with a word more or less can be on either side of a level, so those near its end are on both.
+    levels = F.array_distinct(F.array(level(F.size("words") * 0.95), level(F.size("words") * 1.05)))
+    votes = texts.select("id", words.alias("words")).select("id", "words", F.explode(levels).alias("level")) \
+        .select("id", "level", F.explode("words").alias("word")).select("id", "level", F.xxhash64("word").alias("vote")) \
+        .withColumn("pick", F.xxhash64("vote")) \
+        .where(F.expr(f"(pick >> 3) & (shiftleft(1L, greatest(level, 0)) - 1) = 0"))
+    # Lines are dealt out by id already, so their votes meet without another shuffle.
+    counted = votes.groupBy("id", "level", F.expr(f"pick & {BLOCKS - 1}").alias("block")).agg(
+        F.count("*").alias("n"), *[F.sum(F.shiftrightunsigned("vote", k).bitwiseAND(ONES)).alias(f"sum{k}") for k in range(SUMS)])
     code = F.lit(0).cast("long")
-    for k in range(BANDS * ROWS):
-        code = code.bitwiseOR(F.shiftleft(F.col(f"v{k}").bitwiseAND(1), k))
-    keys = [F.xxhash64("kind", F.lit(band), *[f"v{band * ROWS + row}" for row in range(ROWS)]) for band in range(BANDS)]
-    return least.select("id", code.alias("code"), F.array(*keys).alias("keys"))
-
-
-def line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``id, letters, words`` for lines ``id`` at a place ``doc, line``; in ``words`` two characters stand for each word."""
-    sign = lambda word: F.concat(*[F.char(F.shiftright(F.xxhash64(word), k).bitwiseAND(127)) for k in (0, 7)])
-    by_doc = places.groupBy("doc").agg(F.collect_list(F.struct("line", "id")).alias("wanted"))
-    found = keyed(docs).join(by_doc, "doc").select("lines", F.explode("wanted").alias("w"))
-    return found.select("w.id", normalised(F.get("lines", F.col("w.line"))).alias("letters")).dropDuplicates(["id"]) \
-        .select("id", "letters", F.array_join(F.transform(F.split("letters", " "), sign), "").alias("words"))
+    for k in range(SUMS):       # the top bit of a lane tells whether more than half of the votes are for it
+        most = (F.col(f"sum{k}") * 2 + (16383 - F.col("n")) * F.lit(ONES)).bitwiseAND(ONES << 14)
+        code = code.bitwiseOR(F.shiftrightunsigned(most, k))
+    coded = counted.select("id", "level", "block", code.alias("code"))
+    return coded.groupBy("id", "level").agg(*[F.max(F.when(F.col("block") == b, F.col("code"))).alias(f"code{b}") for b in range(BLOCKS)])
+
+
+def neighbours(signed: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of lines that share blocks and follow each other in the order of the next block."""
+    keys = []
+    for b in range(BLOCKS):
+        following = [F.col(f"code{(b + k) % BLOCKS}") for k in range(4)]
+        for width in (1, 2, 3):
+            lead = F.xxhash64(F.lit(b), "level", *following[:width])
+            key = F.shiftleft(lead, 24).bitwiseOR(F.xxhash64(following[width]).bitwiseAND((1 << 24) - 1))
+            keys.append(F.when((F.greatest(1 - F.col("level"), F.lit(1)) == width) & F.coalesce(*following[:width]).isNotNull(), key))
+    rows = signed.select("id", F.explode(F.array_compact(F.array(*keys))).alias("key"))
+    near = Window.partitionBy(F.shiftright("key", 24)).orderBy("key", "id")
+    rows = rows.select("id", F.array(F.lag("id", 1).over(near), F.lag("id", 2).over(near)).alias("ahead")).select("id", F.explode("ahead").alias("other"))
+    return rows.where("other is not null and other <> id").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+
+
+def candidates(signed: DataFrame) -> DataFrame:
+    """Those neighbours ``a, b`` whose whole codes differ in few enough bits."""
+    ends = [signed.select(F.col("id").alias(end), "level", *[F.col(f"code{b}").alias(f"{end}{b}") for b in range(BLOCKS)]) for end in ("a", "b")]
+    both = neighbours(signed).join(ends[0], "a").join(ends[1], ["b", "level"])
+    differ = F.lit(0)
+    for b in range(BLOCKS):
+        one, other = F.col(f"a{b}"), F.col(f"b{b}")
+        differ += F.coalesce(F.bit_count(one.bitwiseXOR(other)), F.when(one.isNull() & other.isNull(), 0).otherwise(BLOCK_BITS // 2))
+    return both.where(differ <= NEAR_BITS).select("a", "b").distinct()
 
 
 def alike(one: str, other: str, similarity: float) -> Column:
@@ -85,37 +110,18 @@ def alike(one: str, other: str, similarity: float) -> Column:
     return F.when(F.abs(F.length(one) - F.length(other)) <= most, F.call_function("levenshtein", F.col(one), F.col(other), most) >= 0).otherwise(False)
 
 
-def confirmed(docs: DataFrame, distinct: DataFrame, pairs: DataFrame, work: str, similarity: float) -> DataFrame:
-    """Pairs ``a, b`` that differ in few enough words or letters.  Words go first, as they take a small part of the time."""
-    pairs = store.store_table(pairs, f"{work}/pairs")
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    places = distinct.join(wanted, "id").select("id", "first.doc", "first.line")
-    texts = store.store_table(line_texts(docs, places), f"{work}/texts")
+def similar_lines(lines: DataFrame, work: str, similarity: float) -> DataFrame:
+    """Links ``a, b`` between lines that differ in few enough words or letters."""
+    # Below that length not a single letter may differ.
+    signed = store.store_table(signatures(lines.where(F.length("text") * (1 - similarity) > 1 - 1e-9)), f"{work}/signatures")
+    pairs = store.store_table(candidates(signed), f"{work}/pairs")
+    wanted = store.store_table(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), f"{work}/wanted")
+    sign = lambda word: F.concat(*[F.char(F.shiftright(F.xxhash64(word), k).bitwiseAND(127)) for k in (0, 7)])      # two characters for each word
+    texts = lines.select("id", "text").join(wanted, "id", "left_semi").dropDuplicates(["id"]) \
+        .select("id", F.col("text").alias("letters"), F.array_join(F.transform(F.split("text", " "), sign), "").alias("words"))
+    texts = store.store_table(texts, f"{work}/texts")
     both = pairs.join(texts.toDF("a", "a_letters", "a_words"), "a").join(texts.toDF("b", "b_letters", "b_words"), "b")
-    return store.store_table(
-        both.where(alike("a_words", "b_words", similarity) | alike("a_letters", "b_letters", similarity)).select("a", "b"), f"{work}/links")
-
-
-def similar_lines(docs: DataFrame, distinct: DataFrame, work: str, similarity: float) -> DataFrame:
-    """Links ``a, b`` that connect every group of similar lines; ``distinct``: ``id, first`` of different lines."""
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= NEAR_BITS
-    signed = store.store_table(signatures(docs), f"{work}/signatures")
-    keys = signed.select("id", "code", F.explode("keys").alias("key")).repartition("key")
-    firsts = keys.groupBy("key").agg(F.min("id").alias("a"), F.min_by("code", "id").alias("a_code"), F.count("*").alias("n")).where("n > 1")
-    shared = keys.join(firsts, "key").where((F.col("n") > 2) | near("code", "a_code"))
-    shared = store.store_table(shared, f"{work}/shared-keys")
-
-    star = shared.where("id <> a").where(near("code", "a_code")).select("a", F.col("id").alias("b")).distinct()
-    links = confirmed(docs, distinct, star, f"{work}/first", similarity)
-    groups = connected_components(links).select("id", "component")
-    crowded = store.store_table(
-        shared.where("n > 2").join(groups, "id", "left").select("key", "id", "code", F.coalesce("component", "id").alias("group")), f"{work}/crowded")
-    mixed = crowded.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    one = crowded.join(mixed, "key")
-    other = one.select("key", F.col("id").alias("b"), F.col("code").alias("b_code"), F.col("group").alias("b_group"))
-    rest = one.join(other, (one["key"] == other["key"]) & (F.col("id") < F.col("b")) & (F.col("group") != F.col("b_group")) & near("code", "b_code")) \
-        .select(F.col("id").alias("a"), "b").distinct()
-    return links.union(confirmed(docs, distinct, rest, f"{work}/rest", similarity))
+    return both.where(alike("a_words", "b_words", similarity) | alike("a_letters", "b_letters", similarity)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -127,16 +133,16 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     Null and empty texts have no lines.  Equal rows count as one document.
     """
     work = store.new_workspace(docs.sparkSession, "lines")
-    found = store.store_table(normalised_lines(docs).select("doc", "line", "id"), f"{work}/lines")
+    normalised_lines(docs).write.option("compression", "zstd").parquet(f"{work}/lines")     # whole texts, so worth packing well
+    lines = docs.sparkSession.read.parquet(f"{work}/lines")
+    groups = connected_components(similar_lines(lines, work, similarity))
     place = F.struct("doc", "line")
-    distinct = store.store_table(
-        found.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n")), f"{work}/distinct")
-    groups = connected_components(similar_lines(docs, distinct, work, similarity))
+    distinct = lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     named = distinct.join(groups, "id", "left").select("id", "first", "n", F.coalesce("component", "id").alias("group"))
     named = store.store_table(named, f"{work}/groups")
     firsts = named.groupBy("group").agg(F.min("first").alias("kept_at"), F.sum("n").alias("all")).where("all > 1")
     many = named.select("id", "group").join(firsts, "group").select("id", "kept_at")
-    return found.join(many, "id").select("doc", "line", F.col("kept_at").alias("first"), (place == F.col("kept_at")).alias("kept"))
+    return lines.join(many, "id").select("doc", "line", F.col("kept_at").alias("first"), (place == F.col("kept_at")).alias("kept"))
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
