@@ -43,6 +43,11 @@ def direct_to_targets(pairs: DataFrame, score: str = "score",
     )
 
 
+def target_users(users: DataFrame, cfg: TargetConfig = _DEFAULT, column: str = "user_id") -> DataFrame:
+    """Rows of target users."""
+    return users.where(is_target(F.col(column), cfg.modulus, cfg.remainder))
+
+
 def filter_by_threshold(directed: DataFrame, threshold, cfg: TargetConfig = _DEFAULT) -> DataFrame:
     """Directed rows whose receiver is a target user and whose score reaches ``threshold``.
 
@@ -70,6 +75,22 @@ def top_k_per_user(directed: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
+def explain_recommendations(recs: DataFrame, clean: DataFrame) -> DataFrame:
+    """Add ``shared_friends``: ids on both users' lists, those on the fewest lists first, ties to the lower id.
+
+    Takes any rows with ``user_id`` and ``candidate_id``; pairs that share nobody get an empty array.
+    """
+    entries = clean.select("user_id", F.explode("friends.friend_id").alias("friend_id"))
+    popularity = entries.groupBy("friend_id").agg(F.count(F.lit(1)).alias("listed_by"))
+    pairs = recs.select(F.least("user_id", "candidate_id").alias("one"), F.greatest("user_id", "candidate_id").alias("other")).distinct()
+    shared = pairs.join(entries.toDF("one", "friend_id"), "one").join(entries.toDF("other", "friend_id"), ["other", "friend_id"])
+    listed = shared.join(popularity, "friend_id").groupBy("one", "other") \
+        .agg(F.array_sort(F.collect_list(F.struct("listed_by", "friend_id")))["friend_id"].alias("shared_friends"))
+    keyed = recs.withColumn("one", F.least("user_id", "candidate_id")).withColumn("other", F.greatest("user_id", "candidate_id"))
+    none = F.array().cast("array<bigint>")
+    return keyed.join(listed, ["one", "other"], "left").select(*recs.columns, F.coalesce("shared_friends", none).alias("shared_friends"))
+
+
 def format_recommendations(recs: DataFrame) -> DataFrame:
     """One text line per user: user id then candidate ids in rank order, tab separated."""
     per_user = recs.groupBy("user_id").agg(

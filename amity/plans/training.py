@@ -86,7 +86,10 @@ def stable_layout(train: DataFrame, cfg: ModelConfig) -> DataFrame:
     partition count follows from the row count, not from the session's
     shuffle settings, and an explicit count is never coalesced by AQE.
     """
-    parts = max(1, math.ceil(train.count() / cfg.fit_rows_per_partition))
+    rows = train.count()
+    if rows == 0:
+        raise ValueError("no training examples: the graph has too few candidate pairs, or the seeded split left this side empty")
+    parts = math.ceil(rows / cfg.fit_rows_per_partition)
     return train.repartition(parts, "person1", "person2").sortWithinPartitions("person1", "person2")
 
 
