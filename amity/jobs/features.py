@@ -80,12 +80,12 @@ def missing_profile_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def build_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_training_examples(spark: SparkSession, data_dir: str, cfg: ModelConfig = MODEL) -> DataFrame:
     """Whole training-data job: mine, then store the examples of the training shards."""
     mined = run_mining(spark, data_dir)
     out = training.TrainingOutput(store.new_workspace(spark, "training_examples"))
     return training.build_training_examples(
-        spark, mined.pair_counts, mined.clean, tables.profiles(spark, data_dir), out, MODEL)
+        spark, mined.pair_counts, mined.clean, tables.profiles(spark, data_dir), out, cfg)
 
 
 def training_examples_text(spark: SparkSession, data_dir: str) -> DataFrame:

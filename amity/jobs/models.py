@@ -117,7 +117,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_link_model(spark: SparkSession, data_dir: str, cfg: ModelConfig = MODEL) -> DataFrame:
     """Whole training job; returns the stored metrics report of the scorer."""
-    examples = build_training_examples(spark, data_dir)
+    examples = build_training_examples(spark, data_dir, cfg)
     return training.train_link_model(spark, examples, _workspace(spark, "train_link_model"), cfg)
 
 
@@ -131,8 +131,8 @@ def _scored_targets(spark: SparkSession, data_dir: str, tune_scorer: str, serve_
     out = _workspace(spark, name)
     examples = training.build_training_examples(
         spark, mined.pair_counts, mined.clean, tables.profiles(spark, data_dir), out, MODEL)
-    training.train_link_model(spark, examples, out, replace(MODEL, scorer=tune_scorer))
-    threshold = training.stored_threshold(spark, out)
+    report = training.train_link_model(spark, examples, out, replace(MODEL, scorer=tune_scorer))
+    threshold = training.tuned_threshold(spark, out, report)
     names = ["random_forest", "logistic"] if serve_scorer == "blend" else [serve_scorer]
     if serve_scorer != tune_scorer and tune_scorer != "blend":
         for scorer in names:
@@ -149,10 +149,10 @@ def _scored_targets(spark: SparkSession, data_dir: str, tune_scorer: str, serve_
 
 
 def _serve(spark: SparkSession, data_dir: str, tune_scorer: str, serve_scorer: str) -> DataFrame:
-    """Score all open target pairs, cut at the tuned threshold, rank and export."""
+    """Score all open target pairs, cut at the tuned threshold (nothing, if there is none), rank and export."""
     scored, threshold, out = _scored_targets(spark, data_dir, tune_scorer, serve_scorer,
                                              "recommend_friends")
-    recs = store.store_table(recommend.rank_scored(scored, threshold, TARGETS),
+    recs = store.store_table(recommend.rank_scored(scored, float("-inf") if threshold is None else threshold, TARGETS),
                              f"{out.work}/recommendations")
     recommend.export_recommendations(spark, recs, f"{out.work}/lines")
     return recs

@@ -7,8 +7,6 @@ written as gzip text lines ordered by user id.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,9 +110,7 @@ def recommend_from_text(spark: SparkSession, friend_text: str, profile_text: str
     known = store.read_pair_counts(spark, f"{work}/pair_counts", shards or None)
     examples = store.store_table(training.example_rows(known, clean, clean_profiles, shards, cfg.mining), out.examples)
     report = training.train_link_model(spark, examples, out, cfg.model)
-    threshold = training.stored_threshold(spark, out) if training.validation_has_friends(report) else None
-    if threshold is None:
-        logging.getLogger(__name__).warning("no friendship on the validation side: recommendations are not cut by score")
+    threshold = training.tuned_threshold(spark, out, report)
     fitted = {name: training.load_model(name, out) for name in training.scorer_parts(cfg.model.scorer)}
     open_pairs = open_target_pairs(cands, clean, cfg.targets)
     scored = score_open_pairs(target_examples(open_pairs, clean_profiles), cfg.model.scorer, fitted)

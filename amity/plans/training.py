@@ -9,6 +9,7 @@ the best-F2 threshold is stored next to the saved model.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -180,3 +181,11 @@ def stored_threshold(spark: SparkSession, out: TrainingOutput) -> float | None:
     """The chosen F2 threshold (one number), or None when validation had no positive."""
     row = spark.read.parquet(out.threshold).first()
     return None if row is None or row["threshold"] is None else float(row["threshold"])
+
+
+def tuned_threshold(spark: SparkSession, out: TrainingOutput, report: DataFrame) -> float | None:
+    """The threshold to cut recommendations at; None, with a warning, when no validation friendship could tune it."""
+    if validation_has_friends(report):
+        return stored_threshold(spark, out)
+    logging.getLogger(__name__).warning("no friendship on the validation side: recommendations are not cut by score")
+    return None
