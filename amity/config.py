@@ -46,6 +46,7 @@ class ModelConfig:
     boost_depth: int = 5
     boost_step: float = 0.1
     logistic_iterations: int = 100
+    logistic_penalty: float = 0.0          # weight of the squared coefficients
     fit_rows_per_partition: int = 1_000_000   # fixed training layout: rows per partition
     beta: float = 2.0
 

@@ -61,7 +61,7 @@ def train_logistic(train: DataFrame, cfg: ModelConfig = _DEFAULT,
     data = to_vector(train, features, WIDE_FEATURES)
     return LogisticRegression(
         featuresCol="features", labelCol="label", maxIter=cfg.logistic_iterations,
-        regParam=0.0, fitIntercept=True,
+        regParam=cfg.logistic_penalty, fitIntercept=True,
     ).fit(data)
 
 
@@ -77,6 +77,15 @@ def score_pairs(examples: DataFrame, model, features: str, layout: list[str],
     return out.select(*keep, score.cast("double").alias("score"))
 
 
+def scores_side_by_side(examples: DataFrame, fitted: dict) -> DataFrame:
+    """``examples`` with one score column for every fitted model, named as in ``fitted``, from a single pass."""
+    for name, model in fitted.items():
+        features, layout = ("compact", COMPACT_FEATURES) if name == "boosted_trees" else ("wide", WIDE_FEATURES)
+        score = vector_to_array(F.col("probability"))[1] if name == "logistic" else F.col("prediction")
+        examples = model.transform(to_vector(examples, features, layout)).select(*examples.columns, score.cast("double").alias(name))
+    return examples
+
+
 def score_with_forest(examples: DataFrame, model, keep: list[str]) -> DataFrame:
     return score_pairs(examples, model, "wide", WIDE_FEATURES, keep)
 

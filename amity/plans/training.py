@@ -23,6 +23,10 @@ from amity.operators.vectors import COMPACT_FEATURES, WIDE_FEATURES, feature_arr
 from amity.sources import store
 
 
+class NothingToLearn(ValueError):
+    """The data hold no examples to train on."""
+
+
 @dataclass(frozen=True)
 class TrainingOutput:
     work: str
@@ -89,7 +93,7 @@ def stable_layout(train: DataFrame, cfg: ModelConfig) -> DataFrame:
     """
     rows = train.count()
     if rows == 0:
-        raise ValueError("no training examples: the graph has too few candidate pairs, or the seeded split left this side empty")
+        raise NothingToLearn("no training examples: the graph has too few candidate pairs, or the seeded split left this side empty")
     parts = math.ceil(rows / cfg.fit_rows_per_partition)
     return train.repartition(parts, "person1", "person2").sortWithinPartitions("person1", "person2")
 
