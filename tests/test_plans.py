@@ -17,6 +17,20 @@ def test_mining_plan_stays_jvm_side(spark, small_dir):
     assert "HashAggregate" in text
 
 
+def test_pairs_are_not_shuffled_one_by_one(spark, small_dir):
+    text = plan_text(graph.candidate_pairs(spark, small_dir))
+    dealt = [line for line in text.splitlines() if "hashpartitioning(person1" in line]
+    assert dealt and not any("person2" in line for line in dealt)
+
+
+def test_edges_stay_when_oversized_groups_are_dropped(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # as with tables of unknown size
+    try:
+        assert "SortMergeJoin" not in plan_text(graph.hub_groups_any_mask(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_shard_read_prunes_partitions(spark, small_dir):
     text = plan_text(graph.pair_counts_shard(spark, small_dir))
     filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]

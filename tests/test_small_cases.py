@@ -52,6 +52,19 @@ def test_pair_counts_by_hand(small_graph):
     assert not any(30 in k or 31 in k for k in counts)
 
 
+def test_packed_pairs_are_all_pairs(spark):
+    # Ids that need few and many bits, some of them negative.
+    ids = [-2**62, -3, 7, 2**31 - 1, 2**31, 2**33 + 5, 2**62]
+    members = lambda chosen, slot: [(user, slot) for user in chosen]
+    groups = spark.createDataFrame([(1, 0, 0, members(ids, 0)), (2, 9, 2, members(ids[2:5], 2)), (3, 9, 2, members(ids[:1], 2))],
+                                   "hub_id long, mask long, slot int, members array<struct<user_id: long, slot: int>>")
+    rows = lambda df: sorted(tuple(r) for r in df.select("person1", "person2", "slot").collect())
+    pairs = graph.hub_member_pairs(groups)
+    assert rows(graph.pairs_by_person(groups, 3)) == rows(pairs) and pairs.count() == 24
+    wanted = lambda user: user.isin(7, 2**33 + 5)
+    assert rows(graph.pairs_by_person(groups, 3, wanted=wanted)) == rows(pairs.where(wanted(F.col("person1")) | wanted(F.col("person2"))))
+
+
 def test_friend_only_grouping(small_graph):
     cfg = MiningConfig(min_degree=2, max_degree=4, max_group=4, match_mask=False, more_than=1)
     groups = graph.hub_groups(graph.member_edges(small_graph, cfg), cfg)
