@@ -65,6 +65,29 @@ def test_packed_pairs_are_all_pairs(spark):
     assert rows(graph.pairs_by_person(groups, 3, wanted=wanted)) == rows(pairs.where(wanted(F.col("person1")) | wanted(F.col("person2"))))
 
 
+def test_counted_groups_give_all_pairs_without_a_stored_group(spark, small_graph, scratch):
+    rows = lambda df: sorted(tuple(r) for r in df.select("person1", "person2", "slot").collect())
+    cfg = MiningConfig(min_degree=1, max_degree=5, min_group=2, max_group=4, more_than=1)    # friend 100 is listed too often
+    groups = graph.hub_groups(graph.member_edges(small_graph, cfg), cfg)
+    found = rows(mining.member_pairs(spark, small_graph, scratch, cfg))
+    assert found == rows(graph.hub_member_pairs(groups)) and len(found) > 5
+    assert os.listdir(scratch) == ["crowded_codes"]
+
+
+def test_slots_are_counted_up_to_the_longest_list(spark):
+    cfg = MiningConfig(max_degree=7)
+    pairs = spark.range(7 * cfg.slots).select(F.lit(1).alias("person1"), F.lit(2).alias("person2"), (F.col("id") % cfg.slots).cast("int").alias("slot"))
+    assert tuple(graph.common_friend_counts(pairs, cfg).first()) == (1, 2, [7] * cfg.slots, 7 * cfg.slots)
+
+
+def test_lists_of_single_uploads_are_cleaned_in_place(spark, scratch):
+    rows = [(user, [(user, 1), (5, None), (user + 1, 2), (user + 1, 9)]) for user in range(10, 40)]
+    lists = lists_df(spark, rows + rows[:7] + rows[:1]).repartition(8)
+    clean = mining.cleaned_lists(spark, lists, scratch)
+    assert sorted(clean.collect()) == sorted(graph.clean_friend_lists(lists).collect()) and clean.count() == 30
+    assert spark.read.parquet(f"{scratch}/repeated_users").count() == 7
+
+
 def test_friend_only_grouping(small_graph):
     cfg = MiningConfig(min_degree=2, max_degree=4, max_group=4, match_mask=False, more_than=1)
     groups = graph.hub_groups(graph.member_edges(small_graph, cfg), cfg)
