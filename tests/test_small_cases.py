@@ -74,6 +74,15 @@ def test_counted_groups_give_all_pairs_without_a_stored_group(spark, small_graph
     assert os.listdir(scratch) == ["crowded_codes"]
 
 
+def test_shared_friends_of_near_and_far_ids(spark, scratch):
+    # Made-up lists of users whose ids differ in few and many bits; friends 1 and 2 are popular.
+    lists = {7: [1, 2, 3, 4], 9: [1, 2, 3], 2**40: [1, 2, 4], 2**40 + 1: [2, 3, 4], -2**50: [1, 5, 4]}
+    clean = graph.clean_friend_lists(lists_df(spark, [(user, [(friend, 0) for friend in ids]) for user, ids in lists.items()]))
+    found = mining.mine_all_candidate_pairs(spark, clean, scratch, MiningConfig(more_than=1, max_group=3)).collect()
+    shared = {(a, b): len(set(lists[a]) & set(lists[b])) for a in lists for b in lists if a < b}
+    assert {(r.person1, r.person2): r.common_friends for r in found} == {pair: n for pair, n in shared.items() if n > 1}
+
+
 def test_slots_are_counted_up_to_the_longest_list(spark):
     cfg = MiningConfig(max_degree=7)
     pairs = spark.range(7 * cfg.slots).select(F.lit(1).alias("person1"), F.lit(2).alias("person2"), (F.col("id") % cfg.slots).cast("int").alias("slot"))
