@@ -31,6 +31,15 @@ def test_edges_stay_when_oversized_groups_are_dropped(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_friendships_are_only_dealt_by_pair(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(graph.labelled_candidates(spark, small_dir))
+        assert "hashpartitioning(person1" in text and "hashpartitioning(friend_id" not in text
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_shard_read_prunes_partitions(spark, small_dir):
     text = plan_text(graph.pair_counts_shard(spark, small_dir))
     filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
