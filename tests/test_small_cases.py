@@ -65,6 +65,23 @@ def test_packed_pairs_are_all_pairs(spark):
     assert rows(graph.pairs_by_person(groups, 3, wanted=wanted)) == rows(pairs.where(wanted(F.col("person1")) | wanted(F.col("person2"))))
 
 
+def test_labels_are_counted_with_the_pairs(spark, scratch):
+    # Made-up lists: ids with equal and other high bits, and friendships listed by the smaller id, the larger one, both or none.
+    far = 2**33 + 5
+    shared = [(100, 0), (101, 8), (102, 2)]
+    clean = graph.clean_friend_lists(lists_df(spark, [
+        (-3, shared + [(7, 0), (far, 1)]), (7, shared + [(18, 3)]), (18, shared + [(-3, 0), (7, 0)]), (far, shared + [(18, 0), (500, 0)])]))
+    cfg = MiningConfig(min_degree=1, max_degree=5, more_than=1)
+    counts = graph.common_friend_counts(mining.member_pairs(spark, clean, f"{scratch}/plain", cfg), cfg)
+    expected = graph.label_pairs(counts, graph.positive_pairs(clean))
+    rows = lambda df: sorted(tuple(r) for r in df.select("person1", "person2", "slot_counts", "common_friends", "label").collect())
+    found = graph.labelled_friend_counts(mining.member_pairs(spark, clean, f"{scratch}/all", cfg, labelled=True), cfg)
+    assert rows(found) == rows(expected) and sorted(r[-1] for r in rows(found)) == [0, 0, 0, 1, 1, 1]
+    wanted = lambda user: user == far
+    some = graph.labelled_friend_counts(mining.member_pairs(spark, clean, f"{scratch}/some", cfg, wanted, True), cfg)
+    assert rows(some) == rows(expected.where(wanted(F.col("person1")) | wanted(F.col("person2"))))
+
+
 def test_counted_groups_give_all_pairs_without_a_stored_group(spark, small_graph, scratch):
     rows = lambda df: sorted(tuple(r) for r in df.select("person1", "person2", "slot").collect())
     cfg = MiningConfig(min_degree=1, max_degree=5, min_group=2, max_group=4, more_than=1)    # friend 100 is listed too often
