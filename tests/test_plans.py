@@ -40,6 +40,17 @@ def test_friendships_are_only_dealt_by_pair(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_labels_come_along_with_the_pairs(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for query in (graph.labelled_candidates, ranking.non_friend_target_pairs):
+            text = plan_text(query(spark, small_dir))
+            assert "SortMergeJoin" not in text
+            assert not any("hashpartitioning(person1" in line and "person2" in line for line in text.splitlines())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_shard_read_prunes_partitions(spark, small_dir):
     text = plan_text(graph.pair_counts_shard(spark, small_dir))
     filters = [line for line in text.splitlines() if line.startswith("PartitionFilters")]
