@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from amity import schemas
 from amity.jobs import discovery
 from amity.operators import calibration, factors, graph, neighbourhood, ranking, walks
 from tests.compare import mismatch
+from tests.test_plans import plan_text
 
 
 def groups_of_friends(seed, groups=4, size=30):
@@ -42,6 +44,21 @@ def test_clustering_matches_reference_sql(spark, data_root, folder):
     assert mismatch(found, f"{data_root}/{folder}", discovery.FRIEND_CLUSTERING_SQL) is None
 
 
+def test_triangles_of_ids_with_other_high_bits(spark):
+    # Made-up ids: some differ in the upper half, some are negative.
+    ids = [-(1 << 40), -3, 5, (1 << 31) + 1, (1 << 32) + 5, (1 << 62) + 7]
+    pairs = spark.createDataFrame([(a, b) for i, a in enumerate(ids) for b in ids[i + 1:] if (a, b) != (-3, 5)], "person1 long, person2 long")
+    found = neighbourhood.triangles(neighbourhood.higher_neighbours(pairs, neighbourhood.degrees_of(pairs)), 3).collect()
+    threes = sorted(tuple(sorted((r.a, r.b, other))) for r in found for other in r.others)
+    assert threes == [three for three in combinations(ids, 3) if not {-3, 5} <= set(three)]
+
+
+def test_clustering_deals_packed_lists(spark, small_dir):
+    lines = plan_text(discovery.friend_clustering(spark, small_dir)).splitlines()
+    dealt = [lines[i - 1] for i, line in enumerate(lines) if "hashpartitioning(b#" in line and "REPARTITION_BY_NUM" in line]
+    assert any("low#" in line and "high#" in line for line in dealt)
+
+
 def test_walk_scores_equal_power_iteration(spark, scratch):
     lists = groups_of_friends(1)
     edges = neighbourhood.with_degrees(neighbourhood.neighbour_edges(as_clean(spark, lists))).cache()
